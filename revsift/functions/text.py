@@ -100,10 +100,19 @@ def repeats_more_than(tokens: Column | str, times: int) -> Column:
     return (n > times) & F.exists(steps, lambda i: F.element_at(s, i) == F.element_at(s, i + times))
 
 
-def char_ngrams(c: Column | str, sizes: Iterable[int] = (1, 2, 3)) -> Column:
-    """Character n-grams of a lower-cased text with white-space runs made single spaces."""
+def characters(c: Column | str) -> Column:
+    """The characters of a lower-cased text whose white-space runs became single spaces."""
     text = F.regexp_replace(F.lower(F.coalesce(_col(c), F.lit(""))), f"[{WS}]+", " ")
-    chars = F.regexp_extract_all(text, F.lit("(?s)."), 0)
+    return F.regexp_extract_all(text, F.lit("(?s)."), 0)
+
+
+def char_ngrams(chars: Column | str, sizes: Iterable[int] = (1, 2, 3)) -> Column:
+    """All character n-grams of the given sizes from an array of characters.
+
+    Pass a column that already holds ``characters(...)``; the array is read
+    once per n-gram, so it must not be an expression to recompute.
+    """
+    chars = _col(chars)
     parts = []
     for size in sizes:
         if size == 1:
