@@ -100,25 +100,11 @@ def repeats_more_than(tokens: Column | str, times: int) -> Column:
     return (n > times) & F.exists(steps, lambda i: F.element_at(s, i) == F.element_at(s, i + times))
 
 
-def characters(c: Column | str) -> Column:
-    """The characters of a lower-cased text whose white-space runs became single spaces."""
-    text = F.regexp_replace(F.lower(F.coalesce(_col(c), F.lit(""))), f"[{WS}]+", " ")
-    return F.regexp_extract_all(text, F.lit("(?s)."), 0)
+# Scripts written without spaces between words: each character is a token.
+UNSPACED_SCRIPTS = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}"
+LANGUAGE_TOKEN = f"[{UNSPACED_SCRIPTS}]|[\\p{{L}}\\p{{M}}\\p{{N}}&&[^{UNSPACED_SCRIPTS}]]+"
 
 
-def char_ngrams(chars: Column | str, sizes: Iterable[int] = (1, 2, 3)) -> Column:
-    """All character n-grams of the given sizes from an array of characters.
-
-    Pass a column that already holds ``characters(...)``; the array is read
-    once per n-gram, so it must not be an expression to recompute.
-    """
-    chars = _col(chars)
-    parts = []
-    for size in sizes:
-        if size == 1:
-            parts.append(chars)
-            continue
-        starts = F.sequence(F.lit(1), F.size(chars) - (size - 1))
-        grams = F.transform(starts, lambda i, size=size: F.array_join(F.slice(chars, i, size), ""))
-        parts.append(F.when(F.size(chars) >= size, grams).otherwise(F.array().cast("array<string>")))
-    return F.concat(*parts)
+def language_tokens(c: Column | str) -> Column:
+    """Tokens that identify a language: lower-cased words, and single characters of unspaced scripts."""
+    return F.regexp_extract_all(F.lower(F.coalesce(_col(c), F.lit(""))), F.lit(LANGUAGE_TOKEN), 0)
