@@ -28,8 +28,17 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def latest_snapshot(spark: SparkSession, table_dir: str) -> str | None:
-    """The newest complete snapshot folder of a stored table, or None."""
+def snapshot_version(path: str) -> int:
+    """The version number in a snapshot folder's name."""
+    return int(path.rstrip("/").rsplit("/", 1)[-1][len(SNAPSHOT_PREFIX):].split("-")[0])
+
+
+def latest_snapshot(spark: SparkSession, table_dir: str, before: int | None = None) -> str | None:
+    """The newest complete snapshot folder of a stored table, or None.
+
+    With ``before``, only snapshots of a smaller version count, which is the
+    state a merge of version ``before`` starts from.
+    """
     if not path_exists(spark, table_dir):
         return None
     fs, hpath = _fs(spark, table_dir)
@@ -37,13 +46,20 @@ def latest_snapshot(spark: SparkSession, table_dir: str) -> str | None:
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if name.startswith(SNAPSHOT_PREFIX) and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            names.append(name)
+            if before is None or snapshot_version(name) < before:
+                names.append(name)
     return f"{table_dir}/{max(names)}" if names else None
 
 
-def read_stored(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+def has_version(spark: SparkSession, table_dir: str, version: int) -> bool:
+    """Whether a complete snapshot of exactly ``version`` exists (a merge already applied)."""
+    snap = latest_snapshot(spark, table_dir, before=version + 1)
+    return snap is not None and snapshot_version(snap) == version
+
+
+def read_stored(spark: SparkSession, table_dir: str, schema: str, before: int | None = None) -> DataFrame:
     """The current rows of a stored table; an empty table of ``schema`` before the first merge."""
-    snap = latest_snapshot(spark, table_dir)
+    snap = latest_snapshot(spark, table_dir, before)
     if snap is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(snap)
@@ -60,7 +76,21 @@ def next_version(spark: SparkSession, table_dir: str) -> int:
     snap = latest_snapshot(spark, table_dir)
     if snap is None:
         return 1
-    return int(snap.rsplit("/", 1)[1][len(SNAPSHOT_PREFIX):].split("-")[0]) + 1
+    return snapshot_version(snap) + 1
+
+
+def merge_once(spark: SparkSession, table_dir: str, schema: str, version: int | None, merge) -> DataFrame:
+    """Apply ``merge`` (stored rows to new rows) as snapshot ``version`` unless that version exists.
+
+    ``version=None`` takes the next free version.  A given version starts
+    from the newest snapshot below it, so a batch applied again after a
+    failure sees the same stored rows and leaves the same result.
+    """
+    if version is None:
+        version = next_version(spark, table_dir)
+    elif has_version(spark, table_dir, version):
+        return read_stored(spark, table_dir, schema, before=version + 1)
+    return write_snapshot(merge(read_stored(spark, table_dir, schema, before=version)), table_dir, version)
 
 
 REVIEW_COLUMNS = ("review_id", "write_seq", "place_id", "user_id", "user_name", "rating", "text", "language",
@@ -71,6 +101,39 @@ USER_SCHEMA = "user_id STRING, name STRING, reviews ARRAY<STRING>, write_seq BIG
 PLACE_SCHEMA = "place_id STRING, name STRING, num_reviews BIGINT, rating_sum DOUBLE, last_seq BIGINT"
 
 
+BATCH_PREFIX = "batch-"
+
+
+def _complete_batches(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """Complete batch folders of an append-only table, one per batch version."""
+    if not path_exists(spark, table_dir):
+        return {}
+    fs, hpath = _fs(spark, table_dir)
+    found: dict[int, str] = {}
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith(BATCH_PREFIX) and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            version = int(name[len(BATCH_PREFIX):].split("-")[0])
+            found[version] = max(found.get(version, name), name)
+    return {v: f"{table_dir}/{n}" for v, n in found.items()}
+
+
+def append_once(df: DataFrame, table_dir: str, version: int) -> None:
+    """Append ``df`` to an append-only table as batch ``version``, unless that batch is already there."""
+    spark = df.sparkSession
+    if version in _complete_batches(spark, table_dir):
+        return
+    df.write.mode("errorifexists").parquet(f"{table_dir}/{BATCH_PREFIX}{version:020d}-{uuid.uuid4().hex[:8]}")
+
+
+def read_appended(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """Every complete batch of an append-only table, each batch once."""
+    paths = sorted(_complete_batches(spark, table_dir).values())
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def latest_per_key(df: DataFrame, key: str, order: str, columns) -> DataFrame:
     """For each ``key``, the row with the greatest ``order`` (its columns, NULLs included)."""
     record = F.struct(*[F.col(c) for c in columns])

@@ -72,38 +72,43 @@ SELECT record_seq, place_id, coalesce(place_id <> '' AND name <> '', false) AS v
 # --- collector writes ------------------------------------------------------------------
 
 
-def merge_review_writes(spark: SparkSession, writes: DataFrame, store_dir: str) -> dict:
+def merge_review_writes(spark: SparkSession, writes: DataFrame, store_dir: str, version: int | None = None) -> dict:
     """Merge collector writes into the reviews, users and places tables under ``store_dir``.
 
     Invalid writes go to ``invalid_writes``.  Places count only writes whose
     ``write_seq`` is new to the store, so replaying a batch adds nothing.
-    Returns the new snapshots by table name.
+    With ``version`` each table is written as that version at most once (see
+    ``ingest_export_batch``).  Returns the new snapshots by table name.
     """
-    checked = writes.withColumn("__valid", valid_write(writes))
-    checked.filter(~F.col("__valid")).drop("__valid").write.mode("append").parquet(f"{store_dir}/invalid_writes")
+    from pyspark import StorageLevel
+    checked = writes.withColumn("__valid", valid_write(writes)).persist(StorageLevel.MEMORY_AND_DISK)
+    invalid = checked.filter(~F.col("__valid")).drop("__valid")
     valid = checked.filter("__valid").drop("__valid")
 
     reviews_dir = f"{store_dir}/reviews"
-    stored_reviews = upsert.read_stored(spark, reviews_dir, upsert.REVIEW_SCHEMA)
+    target = upsert.next_version(spark, reviews_dir) if version is None else version
+    if version is None:
+        invalid.write.mode("append").parquet(f"{store_dir}/invalid_writes")
+    else:
+        upsert.append_once(invalid, f"{store_dir}/invalid_write_batches", version)
     seen = f"{store_dir}/place_writes"
-    seen_seqs = upsert.read_stored(spark, seen, "write_seq BIGINT")
+    seen_seqs = upsert.read_stored(spark, seen, "write_seq BIGINT", before=target)
     fresh = valid.join(seen_seqs, "write_seq", "left_anti")
 
-    reviews = upsert.merge_latest(stored_reviews, upsert.review_rows(valid), "review_id", "write_seq",
-                                  upsert.REVIEW_COLUMNS)
-    users_dir = f"{store_dir}/users"
-    users = upsert.merge_latest(upsert.read_stored(spark, users_dir, upsert.USER_SCHEMA),
-                                upsert.user_rows(valid), "user_id", "write_seq",
-                                ("user_id", "name", "reviews", "write_seq"))
-    places_dir = f"{store_dir}/places"
-    places = upsert.merge_places(upsert.read_stored(spark, places_dir, upsert.PLACE_SCHEMA),
-                                 upsert.place_totals(fresh))
     out = {
-        "reviews": upsert.write_snapshot(reviews, reviews_dir, upsert.next_version(spark, reviews_dir)),
-        "users": upsert.write_snapshot(users, users_dir, upsert.next_version(spark, users_dir)),
-        "places": upsert.write_snapshot(places, places_dir, upsert.next_version(spark, places_dir)),
+        "places": upsert.merge_once(spark, f"{store_dir}/places", upsert.PLACE_SCHEMA, target,
+                                    lambda old: upsert.merge_places(old, upsert.place_totals(fresh))),
+        "users": upsert.merge_once(spark, f"{store_dir}/users", upsert.USER_SCHEMA, target,
+                                   lambda old: upsert.merge_latest(old, upsert.user_rows(valid), "user_id",
+                                                                   "write_seq",
+                                                                   ("user_id", "name", "reviews", "write_seq"))),
+        "reviews": upsert.merge_once(spark, reviews_dir, upsert.REVIEW_SCHEMA, target,
+                                     lambda old: upsert.merge_latest(old, upsert.review_rows(valid), "review_id",
+                                                                     "write_seq", upsert.REVIEW_COLUMNS)),
     }
-    upsert.write_snapshot(seen_seqs.unionByName(fresh.select("write_seq")), seen, upsert.next_version(spark, seen))
+    upsert.merge_once(spark, seen, "write_seq BIGINT", target,
+                      lambda old: old.unionByName(fresh.select("write_seq")))
+    checked.unpersist()
     return out
 
 
@@ -218,37 +223,44 @@ def prepare_export(raw: DataFrame, model: LanguageModel) -> DataFrame:
     return model.detect(df, F.col("text"))
 
 
-def ingest_export_batch(spark: SparkSession, batch: DataFrame, model: LanguageModel, store_dir: str) -> None:
+def ingest_export_batch(spark: SparkSession, batch: DataFrame, model: LanguageModel, store_dir: str,
+                        version: int | None = None) -> None:
     """Ingest one batch of the review export into the stored tables under ``store_dir``.
 
     Valid rows become stored reviews (merged by review id, so a rerun changes
     nothing), one user each, and sightings of their place; rejects go to a
     rejects table with their reasons.  Places only count reviews new to the store.
+    With ``version`` (a stream's batch number plus one) every table is written
+    as that version at most once, so a batch replayed after a failure is
+    neither lost nor applied twice.
     """
-    prepared = prepare_export(batch, model)
-    prepared.filter(~F.col("valid")).select(*batch.columns, "errors").write.mode("append").parquet(
-        f"{store_dir}/rejects")
+    from pyspark import StorageLevel
+    prepared = prepare_export(batch, model).persist(StorageLevel.MEMORY_AND_DISK)
+    rejects = prepared.filter(~F.col("valid")).select(*batch.columns, "errors")
+    if version is None:
+        rejects.write.mode("append").parquet(f"{store_dir}/rejects")
+    else:
+        upsert.append_once(rejects, f"{store_dir}/rejected_batches", version)
     valid = prepared.filter("valid").select(
         "ingest_seq", "review_id", "place_id", "user_id", F.col("author_name").alias("user_name"), "business_name",
         F.col("rating_whole").alias("rating"), "text", "language", "source", F.col("received_at").alias("timestamp"))
 
     reviews_dir = f"{store_dir}/reviews"
-    stored = upsert.read_stored(spark, reviews_dir, STORED_REVIEW_SCHEMA)
+    target = upsert.next_version(spark, reviews_dir) if version is None else version
+    stored = upsert.read_stored(spark, reviews_dir, STORED_REVIEW_SCHEMA, before=target)
     fresh = valid.join(stored.select("review_id"), "review_id", "left_anti")
-    reviews = upsert.merge_latest(stored, valid, "review_id", "ingest_seq", STORED_REVIEW_COLUMNS)
 
-    users_dir = f"{store_dir}/users"
     user_batch = valid.select("user_id", F.col("user_name").alias("name"), F.array("review_id").alias("reviews"),
                               "ingest_seq")
-    users = upsert.merge_latest(upsert.read_stored(spark, users_dir, EXPORT_USER_SCHEMA), user_batch, "user_id",
-                                "ingest_seq", ("user_id", "name", "reviews", "ingest_seq"))
-    places_dir = f"{store_dir}/places"
     totals = upsert.place_totals(fresh.withColumnRenamed("ingest_seq", "write_seq"))
-    places = upsert.merge_places(upsert.read_stored(spark, places_dir, upsert.PLACE_SCHEMA), totals)
-
-    upsert.write_snapshot(places, places_dir, upsert.next_version(spark, places_dir))
-    upsert.write_snapshot(users, users_dir, upsert.next_version(spark, users_dir))
-    upsert.write_snapshot(reviews, reviews_dir, upsert.next_version(spark, reviews_dir))
+    upsert.merge_once(spark, f"{store_dir}/places", upsert.PLACE_SCHEMA, target,
+                      lambda old: upsert.merge_places(old, totals))
+    upsert.merge_once(spark, f"{store_dir}/users", EXPORT_USER_SCHEMA, target,
+                      lambda old: upsert.merge_latest(old, user_batch, "user_id", "ingest_seq",
+                                                      ("user_id", "name", "reviews", "ingest_seq")))
+    upsert.merge_once(spark, reviews_dir, STORED_REVIEW_SCHEMA, target,
+                      lambda old: upsert.merge_latest(old, valid, "review_id", "ingest_seq", STORED_REVIEW_COLUMNS))
+    prepared.unpersist()
 
 
 def stored_reviews(spark: SparkSession, store_dir: str) -> DataFrame:
