@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from revsift.functions.numbers import parse_decimal
 from revsift.operators.reviews import filter_business
+from revsift.plans import duck
 from revsift.plans.base import overwrite_table, raw_reviews, table
 from revsift.plans.features import build_features
 from revsift.plans.language import PREPROCESSED_TABLE, language_model, preprocess
@@ -47,3 +48,11 @@ def feature_business(spark: SparkSession, data_dir: str, pattern: str = DEFAULT_
     stored = overwrite_table(features, "features")
     return stored.select("ingest_seq", "sentiment_polarity", "sentiment_subjectivity",
                          F.col("review_length").cast("bigint").alias("review_length"), "has_photo", "rating")
+
+
+# The columns of one business's preprocessed reviews that do not depend on the
+# detected language, for the default pattern.
+BUSINESS_ROWS_SQL = f"""
+SELECT ingest_seq, author_name AS user_name, {duck.clean('text')} AS text, {duck.decimal('rating')} AS rating,
+       CAST({duck.visible('photo')} AS INTEGER) AS has_photo
+FROM raw_reviews WHERE business_name IS NOT NULL AND regexp_matches(business_name, 'golden wok', 'i')"""
