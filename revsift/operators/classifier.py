@@ -53,7 +53,7 @@ class TextClassifier:
                            "__probability", "__prediction")
 
     def save(self, path: str) -> None:
-        self.model.write().overwrite().save(path)
+        self.model.write().save(path)
 
     @classmethod
     def load(cls, path: str) -> "TextClassifier":

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsift.functions.numbers import parse_decimal
-from revsift.operators import policy
+from revsift.operators import policy, upsert
 from revsift.operators.reference import LabelTerms
 from revsift.operators.reviews import with_clean_text
 from revsift.operators.sentiment import add_sentiment
@@ -57,12 +57,23 @@ def enforced(spark: SparkSession, data_dir: str, reviews: DataFrame | None = Non
                            table(spark, data_dir, "label_terms"))
 
 
-def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
-    """Replace the stored table ``name`` with ``df`` and return the stored rows."""
-    spark = df.sparkSession
-    path = f"{store_root(spark)}/{name}"
-    df.write.mode("overwrite").format(fmt).save(path)
-    return spark.read.format(fmt).load(path)
+def overwrite_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace the stored table ``name`` with ``df`` and return the stored rows.
+
+    The rows become the table's newest snapshot; readers of the table
+    (``stored_table``) see them from then on, and earlier snapshots stay on
+    disk untouched, so a reader in the middle of a scan is never cut off.
+    """
+    table_dir = f"{store_root(df.sparkSession)}/{name}"
+    return upsert.write_snapshot(df, table_dir, upsert.next_version(df.sparkSession, table_dir))
+
+
+def stored_table(spark: SparkSession, name: str) -> DataFrame:
+    """The newest snapshot of the stored table ``name``."""
+    snap = upsert.latest_snapshot(spark, f"{store_root(spark)}/{name}")
+    if snap is None:
+        raise FileNotFoundError(f"no stored table {name!r} under {store_root(spark)}")
+    return spark.read.parquet(snap)
 
 
 def empty_topic_map():

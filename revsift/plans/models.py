@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revsift.operators.classifier import TextClassifier
 from revsift.plans.base import cleaned, raw_reviews, table
-from revsift.session import store_root
+from revsift.session import new_run_dir
 
 
 def train_on_annotations(spark: SparkSession, data_dir: str, label_col: str) -> tuple[TextClassifier, DataFrame]:
@@ -16,7 +16,7 @@ def train_on_annotations(spark: SparkSession, data_dir: str, label_col: str) ->
     labels = table(spark, data_dir, "review_labels").select("ingest_seq", F.col(label_col).alias("label"))
     train = labels.filter(F.col("label").isNotNull()).join(reviews, "ingest_seq")
     model = TextClassifier.fit(train, "label")
-    model.save(f"{store_root(spark)}/models/{label_col}")
+    model.save(new_run_dir(spark, f"models/{label_col}"))
     return model, reviews
 
 

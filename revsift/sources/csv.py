@@ -47,8 +47,8 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as a headered, fully quoted CSV folder (``overwrite`` replaces, ``append`` adds)."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as a headered, fully quoted CSV folder; ``mode`` as Spark's (``append`` adds a batch)."""
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
