@@ -11,6 +11,7 @@ from revsift.operators import extract, upsert
 from revsift.operators.reviews import business_match
 from revsift.operators.validate import valid_write, with_place_checks
 from revsift.plans.base import scraped_reviews, table
+from revsift.sources.tables import spread
 from revsift.session import new_run_dir
 from revsift.sources.csv import append_csv
 from revsift.sources.html import elements
@@ -20,8 +21,21 @@ def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "captured_pages")
 
 
+def stored_elements(page_table: DataFrame) -> DataFrame:
+    """The element table of saved pages, parsed once and written to a fresh run folder.
+
+    Extraction reads the element table in many rule joins; reading it back
+    from Parquet keeps the Python parse to one pass over the pages and cuts
+    the lineage, so a lost executor re-reads elements instead of re-parsing.
+    """
+    spark = page_table.sparkSession
+    path = new_run_dir(spark, "page_elements")
+    elements(spread(page_table.select("page_id", "html"))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def page_elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return elements(pages(spark, data_dir))
+    return stored_elements(pages(spark, data_dir))
 
 
 def match_elements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +45,7 @@ def match_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     block rules (then the fallbacks, which need two matches).
     """
     p = pages(spark, data_dir)
-    els = elements(p)
+    els = stored_elements(p)
     kinds = p.select("page_id", "kind")
     search = els.join(kinds.filter(F.col("kind") == "search"), "page_id", "left_semi")
     reviews = els.join(kinds.filter(F.col("kind") == "reviews"), "page_id", "left_semi")
@@ -43,14 +57,14 @@ def match_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 def place_cards(spark: SparkSession, data_dir: str, max_locations: int = 20) -> DataFrame:
     """The place cards of each search page, at most the first ``max_locations``."""
     p = pages(spark, data_dir)
-    els = elements(p).join(p.filter(F.col("kind") == "search").select("page_id"), "page_id", "left_semi")
+    els = stored_elements(p).join(p.filter(F.col("kind") == "search").select("page_id"), "page_id", "left_semi")
     return extract.place_cards(els, max_locations).select("page_id", "position", F.col("idx").alias("card"))
 
 
 def place_records_from_pages(spark: SparkSession, data_dir: str, max_locations: int = 20) -> DataFrame:
     """One place record per card of each search page."""
     p = pages(spark, data_dir)
-    return extract.place_records(elements(p), p, max_locations)
+    return extract.place_records(stored_elements(p), p, max_locations)
 
 
 def place_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,21 +107,21 @@ def category_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_blocks(spark: SparkSession, data_dir: str, max_reviews: int = 10) -> DataFrame:
     """The review blocks of each review page, at most the first ``max_reviews``."""
     p = pages(spark, data_dir)
-    els = elements(p).join(p.filter(F.col("kind") == "reviews").select("page_id"), "page_id", "left_semi")
+    els = stored_elements(p).join(p.filter(F.col("kind") == "reviews").select("page_id"), "page_id", "left_semi")
     return extract.review_blocks(els, max_reviews).select("page_id", "position", F.col("idx").alias("block"))
 
 
 def review_fields(spark: SparkSession, data_dir: str, max_reviews: int = 10) -> DataFrame:
     """Author, star rating, text and relative time of each review block."""
     p = pages(spark, data_dir)
-    els = elements(p).join(p.filter(F.col("kind") == "reviews").select("page_id"), "page_id", "left_semi")
+    els = stored_elements(p).join(p.filter(F.col("kind") == "reviews").select("page_id"), "page_id", "left_semi")
     return extract.review_fields(els, extract.review_blocks(els, max_reviews))
 
 
 def review_records_from_pages(spark: SparkSession, data_dir: str, max_reviews: int = 10) -> DataFrame:
     """Review records with text, a known author and a positive rating; capped per page before filtering."""
     p = pages(spark, data_dir)
-    return extract.review_records(elements(p), p, max_reviews).select(
+    return extract.review_records(stored_elements(p), p, max_reviews).select(
         "page_id", "position", "location", "business_name", "author_name", "rating", "text", "relative_time")
 
 
@@ -134,7 +148,7 @@ def ingest_pages(spark: SparkSession, page_table: DataFrame, data_dir: str, stor
     """Load places and reviews of saved pages into the stored tables and append the flat review file."""
     from revsift.plans.ingest import merge_review_writes
     from revsift.plans.language import language_model
-    els = elements(page_table)
+    els = stored_elements(page_table)
     places = with_place_checks(extract.place_records(els, page_table))
     places.filter(~F.col("valid")).write.mode("append").parquet(f"{store_dir}/rejected_places")
     valid_places = places.filter("valid")

@@ -166,13 +166,15 @@ def best_label(spark: SparkSession, data_dir: str, labels: Sequence[str] = DEFAU
 
 # --- statements of the same results over the tables, for DuckDB -------------------------
 
-_FLAGS_CTES = f"""
-WITH {duck.sentiment_ctes()},
-{duck.label_score_ctes()},
+def _flags_ctes(source: str = "raw_reviews", prelude: str = "") -> str:
+    """The flag statement over ``source``; ``prelude`` defines ``source`` when it is a CTE."""
+    return f"""
+WITH {prelude}{duck.sentiment_ctes(source)},
+{duck.label_score_ctes(source)},
 base AS (
   SELECT r.ingest_seq, r.author_name, r.business_name, {duck.clean('r.text')} AS c,
          {duck.decimal('r.rating')} AS rating_value
-  FROM raw_reviews r
+  FROM {source} r
 ),
 tok AS (SELECT *, {duck.tokens('c')} AS toks FROM base),
 dups AS (SELECT author_name, c FROM base GROUP BY author_name, c HAVING count(*) > 1),
@@ -209,6 +211,9 @@ enf AS (
   FROM flags
 )"""
 
+
+_FLAGS_CTES = _flags_ctes()
+
 VIOLATION_PROFANITY_SQL = _FLAGS_CTES + "\nSELECT ingest_seq, violation_profanity FROM enf"
 VIOLATION_ADVERTISEMENT_SQL = _FLAGS_CTES + "\nSELECT ingest_seq, violation_advertisement FROM enf"
 VIOLATION_REPETITION_SQL = _FLAGS_CTES + "\nSELECT ingest_seq, violation_repetition FROM enf"
@@ -251,3 +256,12 @@ SELECT ingest_seq,
        WHEN round(irrelevant, 9) >= greatest(round(factual, 9), round(speculative, 9)) THEN irrelevant
        WHEN round(factual, 9) >= round(speculative, 9) THEN factual ELSE speculative END AS best_score
 FROM scores"""
+
+# One business (the default pattern): policies see only its rows.
+MODERATION_SUMMARY_SQL = _flags_ctes("sel", """sel AS (
+  SELECT * FROM raw_reviews WHERE business_name IS NOT NULL AND regexp_matches(business_name, 'golden wok', 'i')),
+""") + """
+SELECT count(*) AS total_reviews, count(*) FILTER (WHERE polarity > 0) AS positive_reviews,
+       count(*) FILTER (WHERE polarity < 0) AS negative_reviews,
+       count(*) FILTER (WHERE has_violation) AS flagged_reviews, MAP {}::MAP(VARCHAR, BIGINT) AS topics
+FROM enf"""
