@@ -1,20 +1,15 @@
-"""Validity of user-typed search patterns."""
+"""User-typed search patterns: validity, and matching many patterns against many names."""
 
 from __future__ import annotations
 
 import pandas as pd
 import regex
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 
-@pandas_udf("boolean")
-def valid_pattern(patterns: pd.Series) -> pd.Series:
-    """True when a pattern compiles as a regular expression; NULL and broken patterns are false.
-
-    Spark compiles a pattern column only when it evaluates it and fails the
-    query on a broken one, so requests are screened first.  The ``regex``
-    module accepts the Java syntax used here (classes, ``\\p{..}``, inline flags).
-    """
+def _compiles(patterns: pd.Series) -> pd.Series:
     def ok(p) -> bool:
         if p is None:
             return False
@@ -25,3 +20,77 @@ def valid_pattern(patterns: pd.Series) -> pd.Series:
         return True
 
     return patterns.map(ok).astype(bool)
+
+
+_compiles_udf = None
+
+
+def valid_pattern(pattern: Column) -> Column:
+    """True when a pattern compiles as a regular expression; NULL and broken patterns are false.
+
+    Spark compiles a pattern column only when it evaluates it and fails the
+    query on a broken one, so requests are screened first.  The ``regex``
+    module accepts the Java syntax used here (classes, ``\\p{..}``, inline flags).
+    The check is an Arrow-batched pandas function, made on first use.
+    """
+    global _compiles_udf
+    if _compiles_udf is None:
+        _compiles_udf = pandas_udf(_compiles, "boolean")
+    return _compiles_udf(pattern)
+
+
+# A pattern made only of these characters is a plain text: printable ASCII
+# with none of the regular-expression metacharacters.
+LITERAL_PATTERN = r"^[ -~]{3,}$"
+METACHARACTERS = r"[\\^$.|?*+()\[\]{}]"
+
+# Characters outside ASCII that case-insensitive matching equates with an
+# ASCII letter (KELVIN SIGN, LATIN SMALL LETTER LONG S, LATIN SMALL LETTER
+# DOTLESS I, LATIN CAPITAL LETTER I WITH DOT ABOVE), and those letters.
+CASE_TWINS = "\u212a\u017f\u0131\u0130"
+CASE_TWIN_LETTERS = "ksii"
+
+
+def fold(c: Column) -> Column:
+    """Lower-cased text in which every character that matches an ASCII letter case-insensitively is that letter."""
+    return F.lower(F.translate(c, CASE_TWINS, CASE_TWIN_LETTERS))
+
+
+def trigrams(c: Column) -> Column:
+    """The distinct three-character substrings of a text (the text itself when shorter)."""
+    n = F.length(c)
+    starts = F.sequence(F.lit(1), F.greatest(n - 2, F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda i: F.substring(c, i, 3)))
+
+
+def is_literal(pattern: Column) -> Column:
+    return F.coalesce(pattern.rlike(LITERAL_PATTERN) & ~pattern.rlike(METACHARACTERS), F.lit(False))
+
+
+def pattern_matches(requests: DataFrame, key: str, pattern_col: str, names: DataFrame, name_col: str,
+                    matches) -> DataFrame:
+    """Pairs of a request and a name that its pattern matches, as ``(key, name_col)``.
+
+    ``names`` must hold each name once and ``matches(name, pattern)`` is the
+    exact test.  A plain-text pattern can only match a name holding each of its
+    three-character pieces, so it is joined on its rarest piece and only those
+    candidates are tested: an equi-join, not all pairs.  Regular-expression
+    patterns (and plain texts under three characters) are tested against every
+    name; they are the few requests that need a pattern engine.
+    """
+    reqs = requests.select(key, F.col(pattern_col).alias("__pattern"))
+    name_list = names.select(F.col(name_col).alias("__name")).filter(F.col("__name").isNotNull())
+    grams = name_list.select("__name", F.explode(trigrams(fold(F.col("__name")))).alias("__gram"))
+    frequency = grams.groupBy("__gram").agg(F.count(F.lit(1)).alias("__df"))
+
+    literal = reqs.filter(is_literal(F.col("__pattern")))
+    pieces = literal.select(key, F.explode(trigrams(fold(F.col("__pattern")))).alias("__gram"))
+    rarest = (pieces.join(frequency, "__gram", "left")
+              .groupBy(key).agg(F.min_by("__gram", F.struct(F.coalesce("__df", F.lit(0)), "__gram")).alias("__gram")))
+    candidates = rarest.join(grams, "__gram").select(key, "__name")
+    literal_pairs = candidates.join(literal, key).filter(matches(F.col("__name"), F.col("__pattern")))
+
+    other = reqs.filter(~is_literal(F.col("__pattern")))
+    other_pairs = other.join(name_list, matches(F.col("__name"), F.col("__pattern")))
+    return (literal_pairs.select(key, "__name").unionByName(other_pairs.select(key, "__name"))
+            .withColumnRenamed("__name", name_col))

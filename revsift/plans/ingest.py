@@ -280,18 +280,19 @@ def missing_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Reviews are first counted per distinct business name (a partial
     aggregate), so the pattern test runs once per (request, name) pair and
-    never per review.  Patterns that are NULL or not valid expressions match
-    nothing.
+    never per review; plain-text patterns reach only the names that share
+    their rarest three-character piece.  Patterns that are NULL or not valid
+    expressions match nothing.
     """
-    from revsift.operators.patterns import valid_pattern
+    from revsift.operators.patterns import pattern_matches, valid_pattern
     names = (raw_reviews(spark, data_dir).filter(F.col("business_name").isNotNull())
              .groupBy("business_name").agg(F.count(F.lit(1)).alias("n")))
     requests = table(spark, data_dir, "review_requests").select("request_id", "business_name")
-    requests = requests.withColumn("__ok", valid_pattern(F.col("business_name")))
-    r, n = requests.alias("r"), names.alias("n")
-    cond = F.when(F.col("r.__ok"), business_match(F.col("n.business_name"), F.col("r.business_name"))) \
-        .otherwise(F.lit(False))
-    matched = r.join(n, cond, "left").groupBy("r.request_id", "r.business_name").agg(
-        F.coalesce(F.sum("n.n"), F.lit(0)).cast("bigint").alias("matched_reviews"))
-    return matched.select("request_id", "business_name", "matched_reviews",
-                          (F.col("matched_reviews") == 0).alias("missing"))
+    usable = requests.filter(valid_pattern(F.col("business_name")))
+    pairs = pattern_matches(usable, "request_id", "business_name", names, "business_name",
+                            lambda name, pattern: business_match(name, pattern))
+    counted = pairs.join(names, "business_name").groupBy("request_id").agg(F.sum("n").alias("__n"))
+    out = requests.join(counted, "request_id", "left")
+    matched = F.coalesce(F.col("__n"), F.lit(0)).cast("bigint")
+    return out.select("request_id", "business_name", matched.alias("matched_reviews"),
+                      (matched == 0).alias("missing"))

@@ -183,29 +183,29 @@ def load_business(spark: SparkSession, data_dir: str) -> DataFrame:
     same name.  The result pairs each request with the stored reviews whose
     business name matches its pattern.
     """
-    from revsift.operators.patterns import valid_pattern
+    from revsift.operators.patterns import pattern_matches, valid_pattern
     from revsift.plans.ingest import merge_review_writes
     store = new_run_dir(spark, "service_store")
     merged = merge_review_writes(spark, scraped_reviews(spark, data_dir), store)
     requests = table(spark, data_dir, "review_requests").select("request_id", "business_name")
-    requests = requests.withColumn("__ok", valid_pattern(F.col("business_name")))
-    names = scraped_reviews(spark, data_dir).select("place_id", F.col("business_name").alias("name")).distinct()
-    r, n = requests.alias("r"), names.alias("n")
-    hit = F.when(F.col("r.__ok"), business_match(F.col("n.name"), F.col("r.business_name"))).otherwise(F.lit(False))
-    present = r.join(n, hit, "left_semi")
-    missing = requests.join(present.select("request_id"), "request_id", "left_anti")
+    usable = requests.filter(valid_pattern(F.col("business_name")))
+
+    def matching(names: DataFrame) -> DataFrame:
+        return pattern_matches(usable, "request_id", "business_name", names, "name",
+                               lambda name, pattern: business_match(name, pattern))
+
+    known = scraped_reviews(spark, data_dir).select(F.col("business_name").alias("name")).distinct()
+    present = matching(known).select("request_id").distinct()
+    missing = requests.join(present, "request_id", "left_anti")
     wanted = pages(spark, data_dir).alias("p").join(
         missing.alias("m"), F.lower(F.trim(F.col("p.business_name"))) == F.lower(F.trim(F.col("m.business_name"))),
         "left_semi")
     stored = ingest_pages(spark, wanted, data_dir, store)["reviews"] if wanted.limit(1).count() else merged["reviews"]
     place_names = upsert.read_stored(spark, f"{store}/places", upsert.PLACE_SCHEMA).select("place_id", "name")
     reviews = stored.join(place_names, "place_id", "left")
-    s = reviews.alias("s")
-    matched = requests.alias("r").join(
-        s, F.when(F.col("r.__ok"), business_match(F.col("s.name"), F.col("r.business_name"))).otherwise(F.lit(False)))
+    pairs = matching(reviews.select("name").distinct())
+    matched = pairs.join(reviews, "name")
     return matched.select(
-        "r.request_id", F.col("s.review_id").alias("review_id"), F.col("s.place_id").alias("place_id"),
-        F.col("s.user_id").alias("user_id"), F.col("s.user_name").alias("user_name"),
-        F.col("s.text").alias("text"), F.col("s.rating").cast("double").alias("rating"),
-        F.col("s.language").alias("language"),
-        F.date_format("s.scraped_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("timestamp"))
+        "request_id", "review_id", "place_id", "user_id", "user_name", "text",
+        F.col("rating").cast("double").alias("rating"), "language",
+        F.date_format("scraped_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("timestamp"))
