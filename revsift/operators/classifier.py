@@ -3,7 +3,8 @@
 Counts keep the ``vocab_size`` most frequent unigrams and bigrams; weights
 are count times ``ln((1+N)/(1+df)) + 1`` and each row is L2-normalised; the
 regression uses ``regParam = 1/N`` without standardisation, which is the usual
-``C = 1`` penalty written per example.  Every stage is an MLlib transformer,
+``C = 1`` penalty written per example, stopping at a relative change of ``tol`` (1e-4, the
+usual tolerance of this solver) or after ``max_iter`` iterations.  Every stage is an MLlib transformer,
 so scoring runs in the JVM inside each row.
 """
 
@@ -27,7 +28,7 @@ class TextClassifier:
 
     @classmethod
     def fit(cls, train: DataFrame, label_col: str = "label", vocab_size: int = 5000,
-            max_iter: int = 1000) -> "TextClassifier":
+            max_iter: int = 1000, tol: float = 1e-4) -> "TextClassifier":
         bigrams = NGram(n=2, inputCol="tokens", outputCol="__bigrams")
         grams = SQLTransformer(statement="SELECT *, concat(tokens, __bigrams) AS __grams FROM __THIS__")
         prepared = grams.transform(bigrams.transform(train.select("tokens", F.col(label_col).alias("__label"))))
@@ -40,7 +41,7 @@ class TextClassifier:
         features = norm.transform(boost.transform(counted)).select("__features", F.col("__label").cast("double"))
         n = features.count()
         lr = LogisticRegression(featuresCol="__features", labelCol="__label", predictionCol="__prediction",
-                                rawPredictionCol="__raw", probabilityCol="__probability", maxIter=max_iter,
+                                rawPredictionCol="__raw", probabilityCol="__probability", maxIter=max_iter, tol=tol,
                                 regParam=1.0 / max(n, 1), elasticNetParam=0.0, standardization=False)
         fitted = lr.fit(features)
         return cls(PipelineModel(stages=[bigrams, grams, counts, boost, norm, fitted]))
