@@ -3,9 +3,10 @@
 Counts keep the ``vocab_size`` most frequent unigrams and bigrams; weights
 are count times ``ln((1+N)/(1+df)) + 1`` and each row is L2-normalised; the
 regression uses ``regParam = 1/N`` without standardisation, which is the usual
-``C = 1`` penalty written per example, stopping at a relative change of ``tol`` (1e-4, the
-usual tolerance of this solver) or after ``max_iter`` iterations.  Every stage is an MLlib transformer,
-so scoring runs in the JVM inside each row.
+``C = 1`` penalty written per example.  It stops at a relative change of
+``tol`` (1e-4, the usual tolerance of this solver) or after ``max_iter``
+iterations.  Every stage is an MLlib transformer, so scoring runs in the JVM
+inside each row.
 """
 
 from __future__ import annotations
