@@ -10,13 +10,16 @@ from pyspark.sql import SparkSession
 # Settings the jobs are written for.  Adaptive execution re-plans joins at
 # run time (broadcast when a side turns out small, split skewed partitions of
 # a hot business or author); the session time zone keeps TIMESTAMP_NTZ text
-# stable; Arrow speeds the few pandas steps.
+# stable; Arrow speeds the few pandas steps; RocksDB keeps streaming state
+# (running place totals) off the executor heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 STORE_CONF = "spark.revsift.store.dir"
