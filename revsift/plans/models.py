@@ -30,3 +30,55 @@ def rant_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each review is a rant without a visit (1), from a model of annotated rants."""
     model, reviews = train_on_annotations(spark, data_dir, "is_rant")
     return model.predict(reviews).select("ingest_seq", "prediction")
+
+
+def held_out_fold(key: str, folds: int) -> F.Column:
+    """The fold a review falls in, from a hash of its key, so all of one review's annotations share a fold."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(folds)).cast("int")
+
+
+def classifier_holdout(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Held-out quality of the relevance and rant classifiers.
+
+    Annotated reviews are split into ``folds`` folds by a hash of the review
+    key; the model is fitted on every fold but the first and scored on the
+    first, so no review's text is seen on both sides even when several
+    annotators labelled it.  One row per label: the rows on each side, the
+    held-out accuracy, the share of the held-out majority class (the accuracy
+    a constant guess would reach), and precision, recall and F1 of class 1.
+    """
+    reviews = cleaned(raw_reviews(spark, data_dir).select("ingest_seq", "text"))
+    annotations = table(spark, data_dir, "review_labels")
+    held = F.col("fold") == 0
+
+    def held_sum(cond: F.Column) -> F.Column:
+        return F.sum((held & cond).cast("long"))
+
+    rows = []
+    for label_col in ("is_relevant", "is_rant"):
+        labelled = (annotations.select("ingest_seq", F.col(label_col).alias("label"))
+                    .filter(F.col("label").isNotNull())
+                    .join(reviews, "ingest_seq")
+                    .withColumn("fold", held_out_fold("ingest_seq", folds)))
+        model = TextClassifier.fit(labelled.filter(F.col("fold") != 0), "label")
+        # One pass over the scored rows counts both sides; only fold 0 enters the scores.
+        scored = model.predict(labelled)
+        tp = held_sum((F.col("prediction") == 1) & (F.col("label") == 1))
+        predicted = held_sum(F.col("prediction") == 1)
+        actual = held_sum(F.col("label") == 1)
+        stats = scored.agg(
+            F.sum((~held).cast("long")).alias("train_rows"),
+            held_sum(F.lit(True)).alias("held_out_rows"),
+            (held_sum(F.col("prediction") == F.col("label")) / held_sum(F.lit(True))).alias("accuracy"),
+            (actual / held_sum(F.lit(True))).alias("positive_share"),
+            (tp / F.nullif(predicted, F.lit(0))).alias("precision"),
+            (tp / F.nullif(actual, F.lit(0))).alias("recall"))
+        rows.append(stats.select(
+            F.lit(label_col).alias("label"), "train_rows", "held_out_rows",
+            F.round("accuracy", 4).alias("accuracy"),
+            F.round(F.greatest(F.col("positive_share"), 1 - F.col("positive_share")), 4).alias("majority_share"),
+            F.round("precision", 4).alias("precision"), F.round("recall", 4).alias("recall"),
+            F.round(F.when(F.col("precision") + F.col("recall") > 0,
+                           2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall"))),
+                    4).alias("f1")))
+    return rows[0].unionByName(rows[1])

@@ -59,3 +59,21 @@ def test_feature_business_matches_corpus_sentiment_for_english(spark, duck):
                       | (F.abs(F.col("sentiment_subjectivity") - F.col("s")) > 1e-9))
     assert mine.count() > 0
     assert off.count() == 0
+
+
+def test_classifier_holdout_splits_by_review_and_beats_a_constant_guess(spark):
+    folder = data_dir("sf0.01")
+    out = models.classifier_holdout(spark, folder).collect()
+    assert [r.label for r in out] == ["is_relevant", "is_rant"]
+    reviews = raw_reviews(spark, folder).select("ingest_seq")
+    labels = table(spark, folder, "review_labels").join(reviews, "ingest_seq")
+    for row in out:
+        labelled = labels.filter(F.col(row.label).isNotNull())
+        held = labelled.filter(models.held_out_fold("ingest_seq", 5) == 0)
+        assert row.train_rows + row.held_out_rows == labelled.count()
+        assert row.held_out_rows == held.count() > 0
+        # No review is on both sides of the split.
+        sides = labelled.groupBy("ingest_seq").agg(
+            F.countDistinct(models.held_out_fold("ingest_seq", 5) == 0).alias("n"))
+        assert sides.filter("n > 1").count() == 0
+        assert row.accuracy >= row.majority_share
