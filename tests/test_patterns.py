@@ -9,13 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from revsift.operators.patterns import pattern_matches, valid_pattern
+from revsift.operators.patterns import pattern_matches, required_text, valid_pattern
 from revsift.operators.reviews import business_match
 
 NAMES = ["Golden Wok Express", "GOLDEN WOK", "golden  wok", "ſushi Place", "Kopi Corner", "Pİzza Yard",
          "pızza hut", "Tiger Tea House & Co", "Café Wok", "Wokkk", " padded ", "ab", None]
 PATTERNS = ["golden wok", "Golden Wok Express", "sushi", "kopi", "pizza", "PIZZA", "wok", "Wok+", "Pizza.*",
-            "", "(", "+", "[ ]", "zz", " padded ", "(?i)tea", "& Co", "café", "xyz", None, "ab"]
+            "", "(", "+", "[ ]", "zz", " padded ", "(?i)tea", "& Co", "café", "xyz", None, "ab",
+            r"\bwok\b", "gold(en)? wok", r"tea\.? house", "k[o0]pi", "(pizza|sushi) place", r"golden\s+wok",
+            r"\x57ok", "wo{2}k", "wok|tea", "^golden", "corner$", "gOLDEN W.K", "p[iı]zza", "[^x]ushi place",
+            r"\p{L}ok express", "wokk*", "wok{3}"]
 
 
 def test_candidate_join_equals_full_comparison(spark):
@@ -36,3 +39,15 @@ def test_candidate_join_equals_full_comparison(spark):
     assert by_pattern["kopi"] == {"Kopi Corner"}
     assert by_pattern["pizza"] == {"Pİzza Yard", "pızza hut"}
     assert "xyz" not in by_pattern and None not in by_pattern
+
+
+def test_required_text_is_contained_in_every_match():
+    assert required_text("golden wok") == "golden wok"
+    assert required_text(r"\bpizza\b") == "pizza"
+    assert required_text("Pizza.*") == "Pizza"
+    assert required_text("ab?cde") == "cde"
+    assert required_text("(abc)?defg") == "defg"
+    assert required_text(r"tea\.house") == "tea.house"
+    assert required_text(r"\x41bc pizza") == " pizza"
+    for nothing in ["a|bcd", "abc*", "hou{2}se", "(?x)a b c", r"\Qabc\E", ".*", "", None]:
+        assert required_text(nothing) is None
