@@ -167,18 +167,52 @@ def required_text(pattern: str | None) -> str | None:
     return best if len(best) >= 3 else None
 
 
+def alternatives(pattern: str) -> list[str]:
+    """The pattern split at its top-level ``|`` (outside groups and classes)."""
+    parts, start, i, depth, n = [], 0, 0, 0, len(pattern)
+    while i < n:
+        c = pattern[i]
+        if c == "\\":
+            i += 2
+            continue
+        if c == "[":
+            i = _skip_bracket(pattern, i)
+            continue
+        if c == "(":
+            depth += 1
+        elif c == ")":
+            depth -= 1
+        elif c == "|" and depth == 0:
+            parts.append(pattern[start:i])
+            start = i + 1
+        i += 1
+    parts.append(pattern[start:])
+    return parts
+
+
+def required_texts(pattern: str | None) -> list[str] | None:
+    """One required text per top-level alternative, or None when any alternative requires none.
+
+    Every match contains the required text of at least one alternative.
+    """
+    if not pattern or "\\Q" in pattern or regex.search(r"\(\?[a-zA-Z-]*x", pattern):
+        return None
+    texts = [required_text(alt) for alt in alternatives(pattern)]
+    return None if any(t is None for t in texts) else texts
+
+
 def _required_texts(patterns: pd.Series) -> pd.Series:
-    return patterns.map(required_text)
+    return patterns.map(required_texts)
 
 
 _required_udf = None
 
 
-def required_text_col(pattern: Column) -> Column:
-    """``required_text`` as an Arrow-batched pandas function, made on first use."""
+def required_texts_col(pattern: Column) -> Column:
+    """``required_texts`` as an Arrow-batched pandas function, made on first use."""
     global _required_udf
     if _required_udf is None:
-        _required_udf = pandas_udf(_required_texts, "string")
+        _required_udf = pandas_udf(_required_texts, "array<string>")
     return _required_udf(pattern)
 
 
@@ -187,28 +221,34 @@ def pattern_matches(requests: DataFrame, key: str, pattern_col: str, names: Data
     """Pairs of a request and a name that its pattern matches, as ``(key, name_col)``.
 
     ``names`` must hold each name once and ``matches(name, pattern)`` is the
-    exact test.  A match must hold every three-character piece of the text
-    the pattern requires (the pattern itself when it is plain text, else the
-    longest plain run ``required_text`` finds), so a request is joined on the
-    rarest such piece and only those candidates are tested: an equi-join, not
-    all pairs.  Patterns that require no text of three characters (``.*``,
-    alternations, short texts) are tested against every name.
+    exact test.  A match must hold every three-character piece of a text the
+    pattern requires (the pattern itself when it is plain text, else the
+    longest plain run ``required_text`` finds in each top-level alternative),
+    so a request is joined on the rarest such piece per alternative and only
+    those candidates are tested: an equi-join, not all pairs.  Patterns with
+    an alternative that requires no text of three characters (``.*``, short
+    texts) are tested against every name.
     """
     reqs = requests.select(key, F.col(pattern_col).alias("__pattern"))
     name_list = names.select(F.col(name_col).alias("__name")).filter(F.col("__name").isNotNull())
     grams = name_list.select("__name", F.explode(trigrams(fold(F.col("__name")))).alias("__gram"))
     frequency = grams.groupBy("__gram").agg(F.count(F.lit(1)).alias("__df"))
 
-    anchored = reqs.withColumn("__text", F.when(is_literal(F.col("__pattern")), F.col("__pattern"))
-                               .otherwise(required_text_col(F.col("__pattern"))))
-    literal = anchored.filter(F.col("__text").isNotNull())
-    pieces = literal.select(key, F.explode(trigrams(fold(F.col("__text")))).alias("__gram"))
+    anchored = reqs.withColumn("__texts", F.when(is_literal(F.col("__pattern")), F.array(F.col("__pattern")))
+                               .otherwise(required_texts_col(F.col("__pattern"))))
+    literal = anchored.filter(F.col("__texts").isNotNull())
+    alts = literal.select(key, F.posexplode("__texts").alias("__alt", "__text"))
+    pieces = alts.select(key, "__alt", F.explode(trigrams(fold(F.col("__text")))).alias("__gram"))
     rarest = (pieces.join(frequency, "__gram", "left")
-              .groupBy(key).agg(F.min_by("__gram", F.struct(F.coalesce("__df", F.lit(0)), "__gram")).alias("__gram")))
+              .groupBy(key, "__alt")
+              .agg(F.min_by("__gram", F.struct(F.coalesce("__df", F.lit(0)), "__gram")).alias("__gram")))
     candidates = rarest.join(grams, "__gram").select(key, "__name")
-    literal_pairs = candidates.join(literal, key).filter(matches(F.col("__name"), F.col("__pattern")))
+    # A name can hold the pieces of two alternatives; test each pair once.
+    candidates = candidates.dropDuplicates([key, "__name"])
+    literal_pairs = (candidates.join(literal.select(key, "__pattern"), key)
+                     .filter(matches(F.col("__name"), F.col("__pattern"))))
 
-    other = anchored.filter(F.col("__text").isNull())
+    other = anchored.filter(F.col("__texts").isNull())
     other_pairs = other.join(name_list, matches(F.col("__name"), F.col("__pattern")))
     return (literal_pairs.select(key, "__name").unionByName(other_pairs.select(key, "__name"))
             .withColumnRenamed("__name", name_col))

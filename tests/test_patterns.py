@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from revsift.operators.patterns import pattern_matches, required_text, valid_pattern
+from revsift.operators.patterns import pattern_matches, required_text, required_texts, valid_pattern
 from revsift.operators.reviews import business_match
 
 NAMES = ["Golden Wok Express", "GOLDEN WOK", "golden  wok", "ſushi Place", "Kopi Corner", "Pİzza Yard",
@@ -18,7 +18,8 @@ PATTERNS = ["golden wok", "Golden Wok Express", "sushi", "kopi", "pizza", "PIZZA
             "", "(", "+", "[ ]", "zz", " padded ", "(?i)tea", "& Co", "café", "xyz", None, "ab",
             r"\bwok\b", "gold(en)? wok", r"tea\.? house", "k[o0]pi", "(pizza|sushi) place", r"golden\s+wok",
             r"\x57ok", "wo{2}k", "wok|tea", "^golden", "corner$", "gOLDEN W.K", "p[iı]zza", "[^x]ushi place",
-            r"\p{L}ok express", "wokk*", "wok{3}"]
+            r"\p{L}ok express", "wokk*", "wok{3}", "kopi|tea house", "golden|wok", "(a|b)|sushi", "x|.*",
+            "[|]wok|corner"]
 
 
 def test_candidate_join_equals_full_comparison(spark):
@@ -51,3 +52,7 @@ def test_required_text_is_contained_in_every_match():
     assert required_text(r"\x41bc pizza") == " pizza"
     for nothing in ["a|bcd", "abc*", "hou{2}se", "(?x)a b c", r"\Qabc\E", ".*", "", None]:
         assert required_text(nothing) is None
+    assert required_texts("Kopi|Bakery") == ["Kopi", "Bakery"]
+    assert required_texts("(wok|tea) house|corner") == [" house", "corner"]
+    assert required_texts("[|]kopi") == ["kopi"]
+    assert required_texts("kopi|.*") is None
