@@ -126,3 +126,11 @@ def hash_of(text: str) -> int:
     """The hash that ``SpanHasher`` gives this text."""
     data = np.frombuffer(text.encode(), np.uint8)
     return int(SpanHasher(data)(np.array([0]), np.array([len(data)]))[0])
+
+
+def sequence_hashes(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A hash of all the words of each row, in their order; ``first`` bounds the rows' words."""
+    powers, inverse = _powers_up_to(len(words) + 1)
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * powers[:len(words)], out=sums[1:])
+    return mix((sums[first[1:]] - sums[first[:-1]]) * inverse[first[:-1]] + np.diff(first).astype(np.uint64))
