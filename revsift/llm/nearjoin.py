@@ -99,7 +99,7 @@ def signatures(docs: DataFrame, rules: NearRules = NearRules()) -> DataFrame:
 
 
 def _bucket_blocks(texts: DataFrame, rules: NearRules) -> DataFrame:
-    """``(meeting, band, blocks_differ, block, node)``: which texts are compared in which task.
+    """``(meeting, band, block, node)``: which texts are compared in which task.
 
     Buckets with the same texts in several bands are kept for the first only.
     """
@@ -116,7 +116,7 @@ def _bucket_blocks(texts: DataFrame, rules: NearRules) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     return met.withColumn("other", other).select(
         F.xxhash64("band", "key", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"),
-        "band", (F.col("blocks") > 1).alias("split"), "block", "other", "node")
+        "band", "block", "node")
 
 
 def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -193,7 +193,7 @@ def linked_texts(docs: DataFrame, texts: DataFrame, rules: NearRules) -> DataFra
     contents = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("version"), "text")
     same_row = contents["doc_id"].eqNullSafe(candidates["doc_id"]) & (contents["version"] == candidates["version"])
     candidates = staged(contents.join(candidates, same_row).select("node", "copies", "bands", "text"), "candidates")
-    dealt = (meetings.drop("split", "other").join(candidates, "node")
+    dealt = (meetings.join(candidates, "node")
              .repartition("meeting").sortWithinPartitions("meeting"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

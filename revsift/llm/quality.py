@@ -61,7 +61,7 @@ class QualityRules:
 
 def _common_hashes() -> tuple[np.ndarray, np.ndarray]:
     words = sorted({w for text in COMMON_WORDS.values() for w in text.split()})
-    hashes = np.array([ta.hash_of(w) for w in words], np.uint64)
+    hashes = np.array([ta.hash_of_bytes(w.encode()) for w in words], np.uint64)
     order = np.argsort(hashes)
     return hashes[order], order
 

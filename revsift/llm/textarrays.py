@@ -122,10 +122,10 @@ def per_row(counts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums[bounds[1:]] - sums[bounds[:-1]]
 
 
-def hash_of(text: str) -> int:
-    """The hash that ``SpanHasher`` gives this text."""
-    data = np.frombuffer(text.encode(), np.uint8)
-    return int(SpanHasher(data)(np.array([0]), np.array([len(data)]))[0])
+def hash_of_bytes(data: bytes) -> int:
+    """The hash that ``SpanHasher`` gives these bytes."""
+    values = np.frombuffer(data, np.uint8)
+    return int(SpanHasher(values)(np.array([0]), np.array([len(values)]))[0])
 
 
 def sequence_hashes(words: np.ndarray, first: np.ndarray) -> np.ndarray:
