@@ -41,7 +41,7 @@ class SecretRules:
     """When a string counts as random, and about how many documents give the models their samples."""
 
     min_length: int = 20
-    min_ratio: float = 0.5  # nats per character
+    min_ratio: float = 1.0  # nats per character
     sample_documents: int = 2_000
 
     def candidates(self) -> re.Pattern:
@@ -57,14 +57,17 @@ def known_secrets(text: str) -> list[tuple[int, str, int]]:
 
 
 def labelled_samples(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFrame:
-    """``(sample, is_random)``: words of a few documents, and digests of them in the usual encodings."""
+    """``(sample, is_random)``: identifiers made of words of a few documents, and digests in the usual encodings."""
     share = min(1.0, rules.sample_documents / max(docs.count(), 1))
     word = F.explode(F.regexp_extract_all("text", F.lit(r"\b([A-Za-z][A-Za-z_-]{7,})\b"), F.lit(1)))
     words = docs.sample(share, seed=1).select(word.alias("word")).distinct()
+    style = F.pmod(F.xxhash64("word", F.lit(1)), F.lit(4))
+    identifier = (F.when(style == 0, F.concat(F.initcap("word"), F.initcap("word")))
+                  .when(style == 1, F.concat_ws("_", F.upper("word"), F.upper("word"))).otherwise(F.col("word")))
     digest = F.sha2("word", 256)
     encoded = (F.when(F.xxhash64("word") % 2 == 0, F.substring(F.base64(F.unhex(digest)), 1, 40))
                .otherwise(F.substring(digest, 1, 40)))
-    both = F.explode(F.array(F.struct(F.col("word").alias("sample"), F.lit(False).alias("is_random")),
+    both = F.explode(F.array(F.struct(identifier.alias("sample"), F.lit(False).alias("is_random")),
                              F.struct(encoded.alias("sample"), F.lit(True).alias("is_random"))))
     return words.select(both.alias("s")).select("s.*")
 
