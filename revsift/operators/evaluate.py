@@ -12,7 +12,7 @@ def flag_scores(pairs: DataFrame, prediction: str = "prediction", label: str = "
     """One row of precision, recall and F1 of the true class, rounded to two places.
 
     Each is 0 when its divisor is 0; all are 0 without pairs.  The unrounded
-    values are kept as ``precision_exact`` and ``recall_exact`` for the summary.
+    values are kept as ``precision_exact``, ``recall_exact`` and ``f1_exact`` for the summary.
     """
     p, y = F.col(prediction), F.col(label)
     counts = pairs.agg(
@@ -41,6 +41,6 @@ def score_summary(scores: DataFrame) -> DataFrame:
         F.lit("Precision "), F.format_number("precision", 2), F.lit(": "), pct("precision_exact"),
         F.lit("% of flagged reviews were violations. Recall "), F.format_number("recall", 2), F.lit(": "),
         pct("recall_exact"), F.lit("% of violations were flagged. F1 score "), F.format_number("f1_score", 2),
-        F.lit("."))
+        F.lit(": "), pct("f1_exact"), F.lit("%."))
     summary = F.when(F.col("pairs") == 0, F.lit("Nothing to evaluate: no annotated reviews matched.")).otherwise(sentence)
     return scores.select("precision", "recall", "f1_score", summary.alias("summary"))

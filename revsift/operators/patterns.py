@@ -9,34 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 
-def _compiles(patterns: pd.Series) -> pd.Series:
-    def ok(p) -> bool:
-        if p is None:
-            return False
-        try:
-            regex.compile("(?i)" + p)
-        except (regex.error, ValueError, TypeError):
-            return False
-        return True
-
-    return patterns.map(ok).astype(bool)
-
-
-_compiles_udf = None
-
-
 def valid_pattern(pattern: Column) -> Column:
     """True when a pattern compiles as a regular expression; NULL and broken patterns are false.
 
     Spark compiles a pattern column only when it evaluates it and fails the
-    query on a broken one, so requests are screened first.  The ``regex``
-    module accepts the Java syntax used here (classes, ``\\p{..}``, inline flags).
-    The check is an Arrow-batched pandas function, made on first use.
+    query on a broken one, so requests are screened first, by the same compiler.
     """
-    global _compiles_udf
-    if _compiles_udf is None:
-        _compiles_udf = pandas_udf(_compiles, "boolean")
-    return _compiles_udf(pattern)
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.concat(F.lit("(?i)"), pattern))
+    return pattern.isNotNull() & compiled.isNotNull()
 
 
 # A pattern made only of these characters is a plain text: printable ASCII

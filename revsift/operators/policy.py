@@ -76,18 +76,13 @@ def label_beats(tokens: Column, terms: LabelTerms, winner: str, loser: str) -> C
     return F.round(terms.score(tokens, winner), SCORE_DIGITS) > F.round(terms.score(tokens, loser), SCORE_DIGITS)
 
 
-def irrelevant(tokens: Column, terms: LabelTerms | None) -> Column:
-    if terms is None:
-        return F.lit(False)
+def irrelevant(tokens: Column, terms: LabelTerms) -> Column:
     return label_beats(tokens, terms, "irrelevant", "relevant")
 
 
-def rant_without_visit(text: Column, tokens: Column, terms: LabelTerms | None,
+def rant_without_visit(text: Column, tokens: Column, terms: LabelTerms,
                        s: PolicySettings = PolicySettings()) -> Column:
-    flag = contains_any(text, s.no_visit_phrases)
-    if terms is not None:
-        flag = flag | label_beats(tokens, terms, "speculative", "factual")
-    return flag
+    return contains_any(text, s.no_visit_phrases) | label_beats(tokens, terms, "speculative", "factual")
 
 
 def add_duplicate_flag(df: DataFrame, author_col: str, text_col: str,
@@ -105,7 +100,7 @@ def add_duplicate_flag(df: DataFrame, author_col: str, text_col: str,
 
 
 def add_row_flags(df: DataFrame, text_col: str, tokens_col: str, rating_col: str, polarity_col: str,
-                  terms: LabelTerms | None, s: PolicySettings = PolicySettings()) -> DataFrame:
+                  terms: LabelTerms, s: PolicySettings = PolicySettings()) -> DataFrame:
     """The seven flags that need only the row itself."""
     text, tokens = F.col(text_col), F.col(tokens_col)
     return df.withColumns({
@@ -129,7 +124,7 @@ def add_has_violation(df: DataFrame) -> DataFrame:
 
 
 def enforce(df: DataFrame, text_col: str, tokens_col: str, rating_col: str, polarity_col: str,
-            author_col: str, terms: LabelTerms | None, s: PolicySettings = PolicySettings()) -> DataFrame:
+            author_col: str, terms: LabelTerms, s: PolicySettings = PolicySettings()) -> DataFrame:
     """All eight flags, in report order, and ``has_violation``."""
     flagged = add_row_flags(df, text_col, tokens_col, rating_col, polarity_col, terms, s)
     flagged = add_duplicate_flag(flagged, author_col, text_col)

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 # Largest reference table turned into a literal map.  Map lookups scan the
 # keys, so a few thousand entries is the useful limit.
 MAX_INLINE_ENTRIES = 2000
+# Label terms have no other path, so more of them are slow but still right.
+MAX_LABEL_TERMS = 100_000
 
 
 def collect_bounded(df: DataFrame, limit: int = MAX_INLINE_ENTRIES) -> list | None:
@@ -78,10 +80,11 @@ class LabelTerms:
     weights: dict
 
     @classmethod
-    def from_table(cls, label_terms: DataFrame, limit: int = MAX_INLINE_ENTRIES) -> "LabelTerms | None":
+    def from_table(cls, label_terms: DataFrame, limit: int = MAX_LABEL_TERMS) -> "LabelTerms":
+        """The table's weights; more than ``limit`` rows are an error, never a silent change of the scores."""
         rows = collect_bounded(label_terms.select("label", "term", "weight").distinct(), limit)
         if rows is None:
-            return None
+            raise ValueError(f"more than {limit} label terms")
         weights: dict = {}
         for r in rows:
             if r.label is None or r.term is None or r.weight is None:

@@ -61,7 +61,7 @@ def place_cards(spark: SparkSession, data_dir: str, max_locations: int = 20) ->
     return extract.place_cards(els, max_locations).select("page_id", "position", F.col("idx").alias("card"))
 
 
-def place_records_from_pages(spark: SparkSession, data_dir: str, max_locations: int = 20) -> DataFrame:
+def place_records_from_pages(spark: SparkSession, data_dir: str, max_locations: int | None = None) -> DataFrame:
     """One place record per card of each search page."""
     p = pages(spark, data_dir)
     return extract.place_records(stored_elements(p), p, max_locations)
@@ -111,7 +111,7 @@ def review_blocks(spark: SparkSession, data_dir: str, max_reviews: int = 10) ->
     return extract.review_blocks(els, max_reviews).select("page_id", "position", F.col("idx").alias("block"))
 
 
-def review_fields(spark: SparkSession, data_dir: str, max_reviews: int = 10) -> DataFrame:
+def review_fields(spark: SparkSession, data_dir: str, max_reviews: int | None = None) -> DataFrame:
     """Author, star rating, text and relative time of each review block."""
     p = pages(spark, data_dir)
     els = stored_elements(p).join(p.filter(F.col("kind") == "reviews").select("page_id"), "page_id", "left_semi")

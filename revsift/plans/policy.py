@@ -153,8 +153,6 @@ def best_label(spark: SparkSession, data_dir: str, labels: Sequence[str] = DEFAU
     """The best of the candidate labels for each review by summed term weights; ties to the earlier label."""
     terms = LabelTerms.from_table(table(spark, data_dir, "label_terms"))
     df = cleaned(raw_reviews(spark, data_dir).select("ingest_seq", "text"))
-    if terms is None:
-        raise ValueError("label_terms is too large to score inside rows")
     scores = F.array(*[terms.score(F.col("tokens"), lab) for lab in labels])
     rounded = F.transform(F.col("__scores"), lambda x: F.round(x, policy.SCORE_DIGITS))
     best = F.array_position(rounded, F.array_max(rounded))

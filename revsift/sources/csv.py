@@ -3,15 +3,18 @@ r"""Headered CSV review data sets that survive any text byte for byte.
 Every field is quoted and quotes are doubled, so commas, quotes, tabs and
 line breaks inside text are safe; leading and trailing spaces are kept; NULL
 is written as the conventional marker ``\N`` and the empty string as ``""``,
-which read back as NULL and empty (so a text that is exactly ``\N`` would
-read back as NULL).  Timestamps carry microseconds.  Reading takes
-an explicit schema (types are never inferred) and parses multi-line records.
+which read back as NULL and empty.  A text that begins with a backslash is
+written with one more, so the text ``\N`` is no NULL.  Timestamps carry
+microseconds.  Reading takes an explicit schema (types are never inferred) and parses multi-line records.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 NULL_MARK = "\\N"
@@ -47,9 +50,20 @@ READ_OPTIONS = {
 }
 
 
+def _each_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with ``change`` made to the texts that begin with a backslash."""
+    def changed(name: str) -> Column:
+        text = df[f"`{name}`"]
+        return F.when(text.startswith("\\"), change(text)).otherwise(text).alias(name)
+
+    return df.select(*[changed(f.name) if isinstance(f.dataType, StringType) else df[f"`{f.name}`"]
+                       for f in df.schema.fields])
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as a headered, fully quoted CSV folder; ``mode`` as Spark's (``append`` adds a batch)."""
-    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+    marked = _each_text(df, lambda text: F.concat(F.lit("\\"), text))
+    marked.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -58,7 +72,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     Multi-line records cannot be split, so each file is one task; a data set
     written by many tasks is many files and reads in parallel.
     """
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    stored = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    return _each_text(stored, lambda text: text.substr(F.lit(2), F.length(text)))
 
 
 def append_csv(df: DataFrame, path: str, columns: list[str]) -> None:
