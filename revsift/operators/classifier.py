@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, NGram, Normalizer, SQLTransformer
@@ -21,6 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+ROWS_PER_SLICE = 20_000
+
+
 @dataclass
 class TextClassifier:
     """A fitted classifier over a token-array column named ``tokens``."""
@@ -32,7 +36,12 @@ class TextClassifier:
             max_iter: int = 1000, tol: float = 1e-4) -> "TextClassifier":
         bigrams = NGram(n=2, inputCol="tokens", outputCol="__bigrams")
         grams = SQLTransformer(statement="SELECT *, concat(tokens, __bigrams) AS __grams FROM __THIS__")
-        prepared = grams.transform(bigrams.transform(train.select("tokens", F.col(label_col).alias("__label"))))
+        # The solver passes over the training rows hundreds of times, so they are kept, on disk where memory
+        # is short, in slices large enough to outweigh the cost of starting a task.
+        n = train.count()
+        kept = (train.select("tokens", F.col(label_col).alias("__label"))
+                .repartition(1 + n // ROWS_PER_SLICE).persist(StorageLevel.MEMORY_AND_DISK))
+        prepared = grams.transform(bigrams.transform(kept))
         counts = CountVectorizer(inputCol="__grams", outputCol="__counts", vocabSize=vocab_size).fit(prepared)
         counted = counts.transform(prepared)
         idf = IDF(inputCol="__counts", outputCol="__idf").fit(counted)
@@ -40,11 +49,11 @@ class TextClassifier:
                                    inputCol="__counts", outputCol="__weighted")
         norm = Normalizer(p=2.0, inputCol="__weighted", outputCol="__features")
         features = norm.transform(boost.transform(counted)).select("__features", F.col("__label").cast("double"))
-        n = features.count()
         lr = LogisticRegression(featuresCol="__features", labelCol="__label", predictionCol="__prediction",
                                 rawPredictionCol="__raw", probabilityCol="__probability", maxIter=max_iter, tol=tol,
                                 regParam=1.0 / max(n, 1), elasticNetParam=0.0, standardization=False)
         fitted = lr.fit(features)
+        kept.unpersist()
         return cls(PipelineModel(stages=[bigrams, grams, counts, boost, norm, fitted]))
 
     def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:

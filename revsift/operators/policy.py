@@ -124,10 +124,14 @@ def add_has_violation(df: DataFrame) -> DataFrame:
 
 
 def enforce(df: DataFrame, text_col: str, tokens_col: str, rating_col: str, polarity_col: str,
-            author_col: str, terms: LabelTerms, s: PolicySettings = PolicySettings()) -> DataFrame:
-    """All eight flags, in report order, and ``has_violation``."""
+            author_col: str, terms: LabelTerms, s: PolicySettings = PolicySettings(),
+            copied_col: str | None = None) -> DataFrame:
+    """All eight flags, in report order, and ``has_violation``.
+
+    Duplicates compare ``copied_col``, which is ``text_col`` unless given.
+    """
     flagged = add_row_flags(df, text_col, tokens_col, rating_col, polarity_col, terms, s)
-    flagged = add_duplicate_flag(flagged, author_col, text_col)
+    flagged = add_duplicate_flag(flagged, author_col, copied_col or text_col)
     ordered = [c for c in flagged.columns if c not in FLAG_COLUMNS] + list(FLAG_COLUMNS)
     extra = [c for c in ordered if c.startswith("violation_") and c not in FLAG_COLUMNS]
     ordered = [c for c in ordered if c not in extra] + extra

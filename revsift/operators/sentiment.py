@@ -19,8 +19,8 @@ def _clamp(c: Column, lo: float, hi: float) -> Column:
     return F.least(F.greatest(c, F.lit(lo)), F.lit(hi))
 
 
-def sentiment_columns(tokens: Column, lexicon: Lexicon) -> tuple[Column, Column]:
-    """(polarity, subjectivity) of a token array, computed inside the row."""
+def sentiment_struct(tokens: Column, lexicon: Lexicon) -> Column:
+    """``polarity`` and ``subjectivity`` of a token array, in one pass over its hits."""
     pol = literal_map(lexicon.polarity, "double")
     subj = literal_map(lexicon.subjectivity, "double")
     boost = literal_map(lexicon.intensity, "double")
@@ -44,12 +44,13 @@ def sentiment_columns(tokens: Column, lexicon: Lexicon) -> tuple[Column, Column]
         return F.struct(F.map_contains_key(pol, token).alias("hit"), p.alias("p"), s.alias("s"))
 
     hits = F.filter(F.transform(positions, hit), lambda h: h["hit"])
-    count = F.size(hits)
-    p_sum = F.aggregate(hits, F.lit(0.0), lambda acc, h: acc + h["p"])
-    s_sum = F.aggregate(hits, F.lit(0.0), lambda acc, h: acc + h["s"])
-    polarity = F.when(count > 0, p_sum / count).otherwise(F.lit(0.0))
-    subjectivity = F.when(count > 0, s_sum / count).otherwise(F.lit(0.0))
-    return polarity, subjectivity
+    none = F.struct(F.lit(0).alias("n"), F.lit(0.0).alias("p"), F.lit(0.0).alias("s"))
+    return F.aggregate(
+        hits, none,
+        lambda acc, h: F.struct((acc["n"] + 1).alias("n"), (acc["p"] + h["p"]).alias("p"),
+                                (acc["s"] + h["s"]).alias("s")),
+        lambda acc: F.struct(F.when(acc["n"] > 0, acc["p"] / acc["n"]).otherwise(F.lit(0.0)).alias("polarity"),
+                             F.when(acc["n"] > 0, acc["s"] / acc["n"]).otherwise(F.lit(0.0)).alias("subjectivity")))
 
 
 def sentiment_label(polarity: Column) -> Column:
@@ -61,22 +62,27 @@ def sentiment_label(polarity: Column) -> Column:
 
 def add_sentiment(df: DataFrame, tokens_col: str, lexicon_table: DataFrame,
                   prefix: str = "sentiment_") -> DataFrame:
-    """Add ``<prefix>polarity`` and ``<prefix>subjectivity`` from a token column."""
+    """Add ``<prefix>polarity`` and ``<prefix>subjectivity`` from a token column.
+
+    The scores leave the row through a generator of one element.  A filter on
+    them stays above it, so they are computed once a row and never copied into
+    the filter's condition.
+    """
     lexicon = Lexicon.from_table(lexicon_table)
     if lexicon is None:
         return _add_sentiment_by_join(df, tokens_col, lexicon_table, prefix)
-    polarity, subjectivity = sentiment_columns(F.col(tokens_col), lexicon)
-    return df.withColumns({f"{prefix}polarity": polarity, f"{prefix}subjectivity": subjectivity})
+    scores = F.array(sentiment_struct(F.col(tokens_col), lexicon))
+    return df.select("*", F.inline_outer(scores).alias(f"{prefix}polarity", f"{prefix}subjectivity"))
 
 
 def _add_sentiment_by_join(df: DataFrame, tokens_col: str, lexicon_table: DataFrame,
                            prefix: str) -> DataFrame:
     """Sentiment for a lexicon too large to inline: explode hits, join, average, join back.
 
-    Rows are numbered so the scores find their row again; only rows with a hit
-    travel through the aggregation.
+    Each distinct text is scored once, and a digest of its tokens leads the
+    scores back to every row that holds it.
     """
-    keyed = df.withColumn("__row", F.monotonically_increasing_id())
+    keyed = df.withColumn("__row", F.sha2(F.array_join(tokens_col, " "), 256))
     lex = lexicon_table.select("term", "kind", "polarity", "subjectivity", "intensity")
     words = lex.filter(F.col("kind") == "word").select(
         F.col("term").alias("__tok"), F.coalesce("polarity", F.lit(0.0)).alias("__p"),
@@ -85,7 +91,8 @@ def _add_sentiment_by_join(df: DataFrame, tokens_col: str, lexicon_table: DataFr
         F.col("term").alias("__prev"), F.col("intensity").alias("__k"))
     negs1 = lex.filter(F.col("kind") == "negation").select(F.col("term").alias("__prev"), F.lit(True).alias("__n1"))
     negs2 = lex.filter(F.col("kind") == "negation").select(F.col("term").alias("__prev2"), F.lit(True).alias("__n2"))
-    toks = keyed.select("__row", F.posexplode(tokens_col).alias("__i", "__tok"), F.col(tokens_col).alias("__arr"))
+    texts = keyed.select("__row", tokens_col).dropDuplicates(["__row"])
+    toks = texts.select("__row", F.posexplode(tokens_col).alias("__i", "__tok"), F.col(tokens_col).alias("__arr"))
     toks = toks.select("__row", "__tok", F.get("__arr", F.col("__i") - 1).alias("__prev"),
                        F.get("__arr", F.col("__i") - 2).alias("__prev2"))
     hits = (toks.join(words, "__tok").join(boosts, "__prev", "left").join(negs1, "__prev", "left")

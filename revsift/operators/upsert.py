@@ -126,6 +126,21 @@ def append_once(df: DataFrame, table_dir: str, version: int) -> None:
     df.write.mode("errorifexists").parquet(f"{table_dir}/{BATCH_PREFIX}{version:020d}-{uuid.uuid4().hex[:8]}")
 
 
+def append_new(df: DataFrame, table_dir: str, key: str, version: int | None = None) -> None:
+    """Append the rows of ``df`` whose ``key`` no earlier batch holds, so the same input is stored once.
+
+    ``version=None`` takes the next free batch number.
+    """
+    spark = df.sparkSession
+    batches = _complete_batches(spark, table_dir)
+    if version is None:
+        version = max(batches, default=0) + 1
+    earlier = [path for v, path in batches.items() if v < version]
+    if earlier:
+        df = df.join(spark.read.parquet(*earlier).select(key).distinct(), key, "left_anti").select(*df.columns)
+    append_once(df, table_dir, version)
+
+
 def read_appended(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """Every complete batch of an append-only table, each batch once."""
     paths = sorted(_complete_batches(spark, table_dir).values())

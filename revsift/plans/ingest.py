@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revsift.functions import text as tx
 from revsift.functions.keys import name_key, row_key
 from revsift.functions.numbers import truncated_rating
-from revsift.operators import upsert
+from revsift.operators import places, upsert
 from revsift.operators.language import LanguageModel
 from revsift.operators.reviews import business_match
 from revsift.operators.validate import valid_write, with_place_checks, with_review_checks
@@ -69,6 +69,33 @@ SELECT record_seq, place_id, coalesce(place_id <> '' AND name <> '', false) AS v
        coalesce(review_count, 0) AS num_reviews, overall_rating AS avg_rating FROM place_records"""
 
 
+def merge_records(spark: SparkSession, records: DataFrame, key: str, store_dir: str) -> DataFrame:
+    """Merge place records into the places under ``store_dir``, invalid ones set apart; return the stored places."""
+    checked = with_place_checks(records)
+    upsert.append_new(checked.filter(~F.col("valid")), f"{store_dir}/rejected_places", key)
+    return places.merge_place_sightings(spark, checked.filter("valid"), key, store_dir)
+
+
+def merge_place_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One stored record per place from all its sightings on search pages."""
+    merged = merge_records(spark, table(spark, data_dir, "place_records"), "record_seq",
+                           new_run_dir(spark, "place_store"))
+    return places.sighted_place_view(merged)
+
+
+MERGE_PLACE_RECORDS_SQL = f"""
+WITH v AS (SELECT *, row_number() OVER (PARTITION BY place_id ORDER BY record_seq) AS i,
+                  count(*) OVER (PARTITION BY place_id) AS n
+           FROM place_records WHERE coalesce(place_id <> '' AND name <> '', false)),
+t AS (SELECT place_id, arg_max(name, record_seq) AS name, max(address) FILTER (i = 1) AS address,
+             max(category) FILTER (i = 1) AS category, max(overall_rating) FILTER (i = 1) AS first_rating,
+             greatest(coalesce(max(review_count) FILTER (i = 1), 0), 0) AS shown, max(n) - 1 AS later,
+             coalesce(sum(overall_rating) FILTER (i > 1), 0) AS later_sum FROM v GROUP BY place_id)
+SELECT place_id, name, address, category, CAST(shown + later AS BIGINT) AS num_reviews,
+       CASE WHEN later = 0 THEN first_rating
+            ELSE {duck.round2('((shown * first_rating + later_sum) / (shown + later))')} END AS avg_rating FROM t"""
+
+
 # --- collector writes ------------------------------------------------------------------
 
 
@@ -87,10 +114,7 @@ def merge_review_writes(spark: SparkSession, writes: DataFrame, store_dir: str,
 
     reviews_dir = f"{store_dir}/reviews"
     target = upsert.next_version(spark, reviews_dir) if version is None else version
-    if version is None:
-        invalid.write.mode("append").parquet(f"{store_dir}/invalid_writes")
-    else:
-        upsert.append_once(invalid, f"{store_dir}/invalid_write_batches", version)
+    upsert.append_new(invalid, f"{store_dir}/invalid_writes", "write_seq", version)
     seen = f"{store_dir}/place_writes"
     seen_seqs = upsert.read_stored(spark, seen, "write_seq BIGINT", before=target)
     fresh = valid.join(seen_seqs, "write_seq", "left_anti")
@@ -213,14 +237,14 @@ EXPORT_USER_SCHEMA = "user_id STRING, name STRING, reviews ARRAY<STRING>, ingest
 
 
 def prepare_export(raw: DataFrame, model: LanguageModel) -> DataFrame:
-    """Keyed, cleaned, language-tagged export rows with ``errors`` and ``valid``."""
-    df = with_keys(raw).withColumn("text", tx.clean_text("text"))
+    """Keyed, language-tagged export rows with ``text_clean``, ``errors`` and ``valid``; raw columns stay as they are."""
+    df = with_keys(raw).withColumn("text_clean", tx.clean_text("text"))
     df = df.withColumn("rating_whole", truncated_rating("rating"))
     df = df.withColumn("errors", F.array_compact(F.array(
         F.when(tx.is_blank("business_name"), F.lit("missing_place")),
         F.when(F.col("rating_whole").isNull(), F.lit("bad_rating")))))
     df = df.withColumn("valid", F.size("errors") == 0)
-    return model.detect(df, F.col("text"))
+    return model.detect(df, F.col("text_clean"))
 
 
 def ingest_export_batch(spark: SparkSession, batch: DataFrame, model: LanguageModel, store_dir: str,
@@ -229,21 +253,19 @@ def ingest_export_batch(spark: SparkSession, batch: DataFrame, model: LanguageMo
 
     Valid rows become stored reviews (merged by review id, so a rerun changes
     nothing), one user each, and sightings of their place; rejects go to a
-    rejects table with their reasons.  Places only count reviews new to the store.
+    rejects table as they arrived, once each, with their key and reasons.
+    Places only count reviews new to the store.
     With ``version`` (a stream's batch number plus one) every table is written
     as that version at most once, so a batch replayed after a failure is
     neither lost nor applied twice.
     """
     from pyspark import StorageLevel
     prepared = prepare_export(batch, model).persist(StorageLevel.MEMORY_AND_DISK)
-    rejects = prepared.filter(~F.col("valid")).select(*batch.columns, "errors")
-    if version is None:
-        rejects.write.mode("append").parquet(f"{store_dir}/rejects")
-    else:
-        upsert.append_once(rejects, f"{store_dir}/rejected_batches", version)
+    rejects = prepared.filter(~F.col("valid")).select("review_id", *batch.columns, "errors")
+    upsert.append_new(rejects, f"{store_dir}/rejects", "review_id", version)
     valid = prepared.filter("valid").select(
         "ingest_seq", "review_id", "place_id", "user_id", F.col("author_name").alias("user_name"), "business_name",
-        F.col("rating_whole").alias("rating"), "text", "language", "source", F.col("received_at").alias("timestamp"))
+        F.col("rating_whole").alias("rating"), F.col("text_clean").alias("text"), "language", "source", F.col("received_at").alias("timestamp"))
 
     reviews_dir = f"{store_dir}/reviews"
     target = upsert.next_version(spark, reviews_dir) if version is None else version

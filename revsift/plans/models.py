@@ -12,12 +12,12 @@ from revsift.session import new_run_dir
 
 def train_on_annotations(spark: SparkSession, data_dir: str, label_col: str) -> tuple[TextClassifier, DataFrame]:
     """Fit on every annotation row joined to its review's cleaned text; return the model and the reviews."""
-    reviews = cleaned(raw_reviews(spark, data_dir).select("ingest_seq", "text"))
+    reviews = raw_reviews(spark, data_dir).select("ingest_seq", "text")
     labels = table(spark, data_dir, "review_labels").select("ingest_seq", F.col(label_col).alias("label"))
-    train = labels.filter(F.col("label").isNotNull()).join(reviews, "ingest_seq")
+    train = cleaned(labels.filter(F.col("label").isNotNull()).join(reviews, "ingest_seq"))
     model = TextClassifier.fit(train, "label")
     model.save(new_run_dir(spark, f"models/{label_col}"))
-    return model, reviews
+    return model, cleaned(reviews)
 
 
 def relevance_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def classifier_holdout(spark: SparkSession, data_dir: str, folds: int = 5) -> Da
     held-out accuracy, the share of the held-out majority class (the accuracy
     a constant guess would reach), and precision, recall and F1 of class 1.
     """
-    reviews = cleaned(raw_reviews(spark, data_dir).select("ingest_seq", "text"))
+    reviews = raw_reviews(spark, data_dir).select("ingest_seq", "text")
     annotations = table(spark, data_dir, "review_labels")
     held = F.col("fold") == 0
 
@@ -56,9 +56,9 @@ def classifier_holdout(spark: SparkSession, data_dir: str, folds: int = 5) -> Da
 
     rows = []
     for label_col in ("is_relevant", "is_rant"):
-        labelled = (annotations.select("ingest_seq", F.col(label_col).alias("label"))
-                    .filter(F.col("label").isNotNull())
-                    .join(reviews, "ingest_seq")
+        labelled = (cleaned(annotations.select("ingest_seq", F.col(label_col).alias("label"))
+                            .filter(F.col("label").isNotNull())
+                            .join(reviews, "ingest_seq"))
                     .withColumn("fold", held_out_fold("ingest_seq", folds)))
         model = TextClassifier.fit(labelled.filter(F.col("fold") != 0), "label")
         # One pass over the scored rows counts both sides; only fold 0 enters the scores.

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from revsift.functions import text as tx
 from revsift.functions.keys import row_key
 from revsift.operators import extract, upsert
-from revsift.operators.reviews import business_match
-from revsift.operators.validate import valid_write, with_place_checks
+from revsift.operators.reviews import filter_business
+from revsift.operators.validate import valid_write
 from revsift.plans.base import scraped_reviews, table
+from revsift.plans.ingest import merge_records, merge_review_writes
 from revsift.sources.tables import spread
 from revsift.session import new_run_dir
 from revsift.sources.csv import append_csv
@@ -125,6 +126,10 @@ def review_records_from_pages(spark: SparkSession, data_dir: str, max_reviews: i
         "page_id", "position", "location", "business_name", "author_name", "rating", "text", "relative_time")
 
 
+# Reviews read from pages are numbered from here on, far above any collector's own sequence.
+PAGE_SEQ_START = 1 << 62
+PAGE_SEQ_STEP = 1 << 24  # room for the blocks of one page
+
 FLAT_REVIEW_COLUMNS = ["review_id", "place_id", "business_name", "user_id", "user_name", "rating", "text",
                        "language", "timestamp", "review_url"]
 
@@ -134,9 +139,9 @@ def captured_writes(records: DataFrame, places: DataFrame) -> DataFrame:
     keyed = records.withColumns({
         "review_id": row_key("captured-review", F.col("page_id"), F.col("block")),
         "user_id": row_key("captured-user", F.col("page_id"), F.col("block")),
-        "write_seq": F.col("page_id") * F.lit(1_000_000) + F.col("block"),
+        "write_seq": F.lit(PAGE_SEQ_START) + F.col("page_id") * F.lit(PAGE_SEQ_STEP) + F.col("block"),
     })
-    named = places.select("place_id", F.col("name").alias("place_name")).dropDuplicates(["place_id"])
+    named = places.select("place_id", F.col("name").alias("place_name"))
     joined = keyed.join(named, "place_id")
     return joined.select(
         "write_seq", "review_id", "place_id", F.col("place_name").alias("business_name"), "user_id",
@@ -145,28 +150,29 @@ def captured_writes(records: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def ingest_pages(spark: SparkSession, page_table: DataFrame, data_dir: str, store_dir: str) -> dict:
-    """Load places and reviews of saved pages into the stored tables and append the flat review file."""
-    from revsift.plans.ingest import merge_review_writes
+    """Load places and reviews of saved pages into the stored tables and append new reviews to the flat file.
+
+    Loading a page again changes nothing: places count each card once, reviews
+    are merged by key, and the flat file takes only reviews new to the store.
+    """
     from revsift.plans.language import language_model
     els = stored_elements(page_table)
-    places = with_place_checks(extract.place_records(els, page_table))
-    places.filter(~F.col("valid")).write.mode("append").parquet(f"{store_dir}/rejected_places")
-    valid_places = places.filter("valid")
-    place_dir = f"{store_dir}/place_records"
-    stored_places = upsert.read_stored(spark, place_dir, valid_places.schema)
-    known = upsert.write_snapshot(stored_places.unionByName(valid_places), place_dir,
-                                  upsert.next_version(spark, place_dir))
-    records = extract.review_records(els, page_table)
-    writes = captured_writes(records, known.select("place_id", "name"))
-    writes = language_model(spark, data_dir).detect(writes, F.col("text"))
-    writes = writes.withColumn("relative_time", F.lit(None).cast("string")).withColumn(
-        "review_url", F.lit(None).cast("string"))
-    merged = merge_review_writes(spark, writes, store_dir)
-    flat = writes.filter(valid_write(writes)).select(
-        "review_id", "place_id", "business_name", "user_id", "user_name", "rating", "text", "language",
-        F.col("scraped_at").alias("timestamp"), "review_url")
+    sightings = extract.place_records(els, page_table).withColumn(
+        "sighting", F.col("page_id") * F.lit(PAGE_SEQ_STEP) + F.col("position"))
+    known = merge_records(spark, sightings, "sighting", store_dir)
+    writes = captured_writes(extract.review_records(els, page_table), known)
+    writes = language_model(spark, data_dir).detect(writes, F.col("text")).withColumns({
+        "relative_time": F.lit(None).cast("string"), "review_url": F.lit(None).cast("string")})
+    # The merge and the flat file both read the writes: store them, so extraction runs once.
+    path = new_run_dir(spark, "page_writes")
+    writes.write.parquet(path)
+    writes = spark.read.parquet(path)
+    before = upsert.read_stored(spark, f"{store_dir}/reviews", upsert.REVIEW_SCHEMA).select("review_id")
+    new = writes.filter(valid_write(writes)).join(before, "review_id", "left_anti")
+    flat = new.select("review_id", "place_id", "business_name", "user_id", "user_name", "rating", "text", "language",
+                      F.col("scraped_at").alias("timestamp"), "review_url")
     append_csv(flat, f"{store_dir}/reviews_csv", FLAT_REVIEW_COLUMNS)
-    return merged
+    return merge_review_writes(spark, writes, store_dir)
 
 
 def ingest_captured_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,37 +181,25 @@ def ingest_captured_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_pages(spark, pages(spark, data_dir), data_dir, store)["reviews"]
 
 
-def load_business(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each request, ingest its saved pages when no stored review matches, then list its stored reviews.
+def business_of_store(spark: SparkSession, store_dir: str, pattern: str) -> DataFrame:
+    """Stored reviews of the places whose name matches ``pattern``."""
+    places = upsert.read_stored(spark, f"{store_dir}/places", upsert.PLACE_SCHEMA)
+    reviews = upsert.read_stored(spark, f"{store_dir}/reviews", upsert.REVIEW_SCHEMA)
+    return reviews.join(filter_business(places, pattern, "name").select("place_id"), "place_id", "left_semi")
+
+
+def load_business(spark: SparkSession, data_dir: str, pattern: str = "golden wok",
+                  store_dir: str | None = None) -> DataFrame:
+    """The stored reviews of one business, read from its saved pages first when none is stored.
 
-    Stored reviews start as the merged collector writes.  Requests whose
-    pattern matches none of them pull in the saved pages searched under the
-    same name.  The result pairs each request with the stored reviews whose
-    business name matches its pattern.
+    ``store_dir`` names the stored tables to answer from; without it they are
+    built from the collector's writes.
     """
-    from revsift.operators.patterns import pattern_matches, valid_pattern
-    from revsift.plans.ingest import merge_review_writes
-    store = new_run_dir(spark, "service_store")
-    merged = merge_review_writes(spark, scraped_reviews(spark, data_dir), store)
-    requests = table(spark, data_dir, "review_requests").select("request_id", "business_name")
-    usable = requests.filter(valid_pattern(F.col("business_name")))
-
-    def matching(names: DataFrame) -> DataFrame:
-        return pattern_matches(usable, "request_id", "business_name", names, "name",
-                               lambda name, pattern: business_match(name, pattern))
-
-    known = scraped_reviews(spark, data_dir).select(F.col("business_name").alias("name")).distinct()
-    present = matching(known).select("request_id").distinct()
-    missing = requests.join(present, "request_id", "left_anti")
-    wanted = pages(spark, data_dir).alias("p").join(
-        missing.alias("m"), F.lower(F.trim(F.col("p.business_name"))) == F.lower(F.trim(F.col("m.business_name"))),
-        "left_semi")
-    stored = ingest_pages(spark, wanted, data_dir, store)["reviews"] if wanted.limit(1).count() else merged["reviews"]
-    place_names = upsert.read_stored(spark, f"{store}/places", upsert.PLACE_SCHEMA).select("place_id", "name")
-    reviews = stored.join(place_names, "place_id", "left")
-    pairs = matching(reviews.select("name").distinct())
-    matched = pairs.join(reviews, "name")
-    return matched.select(
-        "request_id", "review_id", "place_id", "user_id", "user_name", "text",
-        F.col("rating").cast("double").alias("rating"), "language",
-        F.date_format("scraped_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("timestamp"))
+    if store_dir is None:
+        store_dir = new_run_dir(spark, "service_store")
+        merge_review_writes(spark, scraped_reviews(spark, data_dir), store_dir)
+    if business_of_store(spark, store_dir, pattern).isEmpty():
+        ingest_pages(spark, filter_business(pages(spark, data_dir), pattern), data_dir, store_dir)
+    return business_of_store(spark, store_dir, pattern).select(
+        "review_id", "place_id", "user_id", "user_name", "text", F.col("rating").cast("double").alias("rating"),
+        "language", F.date_format("scraped_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("timestamp"))

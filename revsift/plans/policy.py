@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revsift.functions.numbers import parse_decimal
 from revsift.functions.text import clean_text
 from revsift.operators import policy
 from revsift.operators.evaluate import flag_scores, score_summary
@@ -14,53 +15,66 @@ from revsift.operators.reference import LabelTerms
 from revsift.operators.reviews import filter_business
 from revsift.operators.sentiment import sentiment_label
 from revsift.plans import duck
-from revsift.plans.base import (cleaned, empty_topic_map, enforced, overwrite_table, raw_reviews, table)
+from revsift.plans.base import (cleaned, empty_topic_map, enforced, overwrite_table, raw_reviews, scored, table)
 
 ENFORCED_TABLE = "enforced_reviews"
 
 
-def _flag(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return enforced(spark, data_dir).select("ingest_seq", name)
+def _cleaned_reviews(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The reviews' cleaned text and tokens with only the columns one policy reads."""
+    return cleaned(raw_reviews(spark, data_dir).select("ingest_seq", "text", *columns))
+
+
+def _flag(reviews: DataFrame, name: str, flag: Column) -> DataFrame:
+    return reviews.select("ingest_seq", flag.alias(f"violation_{name}"))
+
+
+def _label_terms(spark: SparkSession, data_dir: str) -> LabelTerms:
+    return LabelTerms.from_table(table(spark, data_dir, "label_terms"))
 
 
 def violation_profanity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews whose cleaned text contains a profane word, inside longer words too."""
-    return _flag(spark, data_dir, "violation_profanity")
+    return _flag(_cleaned_reviews(spark, data_dir), "profanity", policy.profanity(F.col("text_clean")))
 
 
 def violation_advertisement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews that look like advertisements: a link or a promotional keyword."""
-    return _flag(spark, data_dir, "violation_advertisement")
+    return _flag(_cleaned_reviews(spark, data_dir), "advertisement", policy.advertisement(F.col("text_clean")))
 
 
 def violation_repetition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews in which one word occurs more than five times."""
-    return _flag(spark, data_dir, "violation_repetition")
+    return _flag(_cleaned_reviews(spark, data_dir), "repetition", policy.repetition(F.col("tokens")))
 
 
 def violation_low_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews of fewer than five words."""
-    return _flag(spark, data_dir, "violation_low_quality")
+    return _flag(_cleaned_reviews(spark, data_dir), "low_quality", policy.low_quality(F.col("tokens")))
 
 
 def violation_rating_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews whose star rating contradicts the polarity of their text."""
-    return _flag(spark, data_dir, "violation_rating_mismatch")
+    reviews = scored(_cleaned_reviews(spark, data_dir, "rating"), table(spark, data_dir, "sentiment_lexicon"))
+    return _flag(reviews, "rating_mismatch",
+                 policy.rating_mismatch(parse_decimal("rating"), F.col("sentiment_polarity")))
 
 
 def violation_duplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review whose author posted the same cleaned text more than once, at any business."""
-    return _flag(spark, data_dir, "violation_duplicate")
+    reviews = _cleaned_reviews(spark, data_dir, "author_name")
+    return policy.add_duplicate_flag(reviews, "author_name", "text_clean").select("ingest_seq", "violation_duplicate")
 
 
 def violation_irrelevant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews whose words weigh more toward off-topic than toward the business."""
-    return _flag(spark, data_dir, "violation_irrelevant")
+    return _flag(_cleaned_reviews(spark, data_dir), "irrelevant", policy.irrelevant(F.col("tokens"), _label_terms(spark, data_dir)))
 
 
 def violation_rant_without_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rants by people who say they never went, by phrase or by speculative wording."""
-    return _flag(spark, data_dir, "violation_rant_without_visit")
+    return _flag(_cleaned_reviews(spark, data_dir), "rant_without_visit",
+                 policy.rant_without_visit(F.col("text_clean"), F.col("tokens"), _label_terms(spark, data_dir)))
 
 
 def enforce_policies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """Service entry points: preprocess or build features for the reviews of one business.
 
 A request names a business by a case-insensitive regular expression.  The
-business's rows are selected before the expensive steps (language detection
-and translation), so the work grows with the business, except for the
-keyword vocabulary, which the feature table fits over the whole corpus so that
-one business's weights agree with everyone else's.
+stored tables are shared by all businesses, so a job rebuilds them for the
+whole export and then selects the requested rows: no other business loses its
+rows, and codes and keyword weights are the same in every answer.
 """
 
 from __future__ import annotations
@@ -15,22 +14,16 @@ from pyspark.sql import functions as F
 from revsift.functions.numbers import parse_decimal
 from revsift.operators.reviews import filter_business
 from revsift.plans import duck
-from revsift.plans.base import overwrite_table, raw_reviews, table
-from revsift.plans.features import build_features
-from revsift.plans.language import PREPROCESSED_TABLE, language_model, preprocess
+from revsift.plans.base import raw_reviews
+from revsift.plans.features import feature_table
+from revsift.plans.language import store_preprocessed
 
 DEFAULT_PATTERN = "golden wok"
 
 
-def business_rows(spark: SparkSession, data_dir: str, pattern: str) -> DataFrame:
-    return filter_business(raw_reviews(spark, data_dir), pattern)
-
-
 def preprocess_business(spark: SparkSession, data_dir: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    """Preprocessed reviews of one business in the returned-review shape; overwrites the preprocessed table."""
-    pre = preprocess(business_rows(spark, data_dir, pattern), language_model(spark, data_dir),
-                     table(spark, data_dir, "glossary"))
-    stored = overwrite_table(pre, PREPROCESSED_TABLE)
+    """One business's preprocessed reviews in the returned-review shape; overwrites the preprocessed table."""
+    stored = filter_business(store_preprocessed(spark, data_dir), pattern)
     return stored.select(
         "ingest_seq", F.col("author_name").alias("user_name"), "text",
         parse_decimal("rating").alias("rating"), "language", "text_en",
@@ -38,16 +31,11 @@ def preprocess_business(spark: SparkSession, data_dir: str, pattern: str = DEFAU
 
 
 def feature_business(spark: SparkSession, data_dir: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    """Features of one business's reviews, keyword vocabulary fitted on the whole corpus; overwrites the table."""
-    model = language_model(spark, data_dir)
-    glossary = table(spark, data_dir, "glossary")
-    everyone = preprocess(raw_reviews(spark, data_dir), model, glossary)
-    mine = preprocess(business_rows(spark, data_dir, pattern), model, glossary)
-    features = build_features(mine, table(spark, data_dir, "stop_terms"), table(spark, data_dir, "sentiment_lexicon"),
-                              vocabulary_rows=everyone)
-    stored = overwrite_table(features, "features")
-    return stored.select("ingest_seq", "sentiment_polarity", "sentiment_subjectivity",
-                         F.col("review_length").cast("bigint").alias("review_length"), "has_photo", "rating")
+    """The feature table's rows of one business; overwrites the feature table."""
+    mine = filter_business(raw_reviews(spark, data_dir), pattern).select("ingest_seq")
+    return feature_table(spark, data_dir).join(mine, "ingest_seq", "left_semi").select(
+        "ingest_seq", "sentiment_polarity", "sentiment_subjectivity",
+        F.col("review_length").cast("bigint").alias("review_length"), "has_photo", "rating")
 
 
 # The columns of one business's preprocessed reviews that do not depend on the
