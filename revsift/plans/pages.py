@@ -149,6 +149,13 @@ def captured_writes(records: DataFrame, places: DataFrame) -> DataFrame:
         tx.clean_text("text").alias("text"), F.col("captured_at").alias("scraped_at"))
 
 
+def written_once(records: DataFrame, name: str) -> DataFrame:
+    """Extracted records written to a run folder and read back, so that several readers cost one extraction."""
+    path = new_run_dir(records.sparkSession, name)
+    records.write.parquet(path)
+    return records.sparkSession.read.parquet(path)
+
+
 def ingest_pages(spark: SparkSession, page_table: DataFrame, data_dir: str, store_dir: str) -> dict:
     """Load places and reviews of saved pages into the stored tables and append new reviews to the flat file.
 
@@ -159,14 +166,11 @@ def ingest_pages(spark: SparkSession, page_table: DataFrame, data_dir: str, stor
     els = stored_elements(page_table)
     sightings = extract.place_records(els, page_table).withColumn(
         "sighting", F.col("page_id") * F.lit(PAGE_SEQ_STEP) + F.col("position"))
-    known = merge_records(spark, sightings, "sighting", store_dir)
+    known = merge_records(spark, written_once(sightings, "page_places"), "sighting", store_dir)
     writes = captured_writes(extract.review_records(els, page_table), known)
     writes = language_model(spark, data_dir).detect(writes, F.col("text")).withColumns({
         "relative_time": F.lit(None).cast("string"), "review_url": F.lit(None).cast("string")})
-    # The merge and the flat file both read the writes: store them, so extraction runs once.
-    path = new_run_dir(spark, "page_writes")
-    writes.write.parquet(path)
-    writes = spark.read.parquet(path)
+    writes = written_once(writes, "page_writes")
     before = upsert.read_stored(spark, f"{store_dir}/reviews", upsert.REVIEW_SCHEMA).select("review_id")
     new = writes.filter(valid_write(writes)).join(before, "review_id", "left_anti")
     flat = new.select("review_id", "place_id", "business_name", "user_id", "user_name", "rating", "text", "language",
