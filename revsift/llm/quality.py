@@ -8,8 +8,10 @@ distance from the reference is too large is rejected.  Short texts have noisy
 histograms, so each distance counts only from a minimum length on.
 
 NULL text is the empty text, and empty or short texts fail the counting rules.
-A NULL or unusual language code, or one with few documents, is held against the
-reference of the whole corpus.  Repeated rows each get their own verdict.
+A document with a NULL or unusual language code is held against the nearest
+reference, that of the whole corpus included.  If it shares too few common words
+with that one, its language is unknown and only the counting rules apply.
+Repeated rows each get their own verdict.
 """
 
 from __future__ import annotations
@@ -56,7 +58,7 @@ class QualityRules:
     min_characters: int = 400
     max_word_distance: float = 0.4
     min_distance_words: int = 100
-    min_reference_documents: int = 50
+    max_guess_distance: float = 0.9  # of the distance that a text without any common word has
 
 
 def _common_hashes() -> tuple[np.ndarray, np.ndarray]:
@@ -154,8 +156,7 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
     for row in totals.agg(F.sum("total").alias("total")).collect():
         found.setdefault(row["language"], np.zeros(size))[row["bin"]] = row["total"]
     overall = sum(found.values(), np.zeros(size))
-    typical = {k: v for k, v in found.items() if v[0] >= rules.min_reference_documents} | {"": overall}
-    return {k: _histogram(v) for k, v in typical.items()}
+    return {k: _histogram(v) for k, v in (found | {"": overall}).items()}
 
 
 def _histogram(totals: np.ndarray) -> np.ndarray:
@@ -172,6 +173,27 @@ def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(shares.sum(1) / 2, 0))
 
 
+def _distances(characters: np.ndarray, words: np.ndarray, languages: np.ndarray, references: dict[str, np.ndarray],
+               rules: QualityRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Character and word distance of each text from its reference, and whether that is of the text's language."""
+    usual = np.array([references[x] for x in languages])
+    character_distance = jensen_shannon(characters, usual[:, :N_KINDS])
+    word_distance = jensen_shannon(words, usual[:, N_KINDS:])
+    same_language = languages != ""
+    guessed = np.flatnonzero(~same_language)
+    if len(guessed):
+        wordless = np.eye(1, words.shape[1], words.shape[1] - 1)
+        nearest = np.full((3, len(guessed)), np.inf)
+        for reference in references.values():
+            by_character = jensen_shannon(characters[guessed], reference[None, :N_KINDS])
+            by_word = jensen_shannon(words[guessed], reference[None, N_KINDS:])
+            limit = rules.max_guess_distance * jensen_shannon(wordless, reference[None, N_KINDS:])
+            nearer = by_character + by_word < nearest[0] + nearest[1]
+            nearest[:, nearer] = np.array([by_character, by_word, by_word < limit])[:, nearer]
+        character_distance[guessed], word_distance[guessed], same_language[guessed] = nearest
+    return character_distance, word_distance, same_language
+
+
 VERDICT = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
            "base_failed boolean, kept boolean, character_distance double, word_distance double")
 
@@ -187,17 +209,16 @@ def judge(docs: DataFrame, *carried: Column, rules: QualityRules = QualityRules(
     def verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = _common_hashes()
         for batch in batches:
-            languages = batch.column("__language").to_pylist()
+            languages = np.array(batch.column("__language").to_pylist(), object)
             parts = []
             for at, data, bounds in ta.slices(batch.column("__text")):
                 *counts, characters, words = _measure(data, bounds, common)
-                usual = np.array([references[x] for x in languages[at:at + len(counts[0])]])
-                character_distance = jensen_shannon(characters, usual[:, :N_KINDS])
-                word_distance = jensen_shannon(words, usual[:, N_KINDS:])
+                character_distance, word_distance, same_language = _distances(
+                    characters, words, languages[at:at + len(counts[0])], references, rules)
                 failed = _fails_counts(counts[0], counts[4], rules)
                 odd = (((counts[1] >= rules.min_characters) & (character_distance > rules.max_character_distance))
                        | ((counts[0] >= rules.min_distance_words) & (word_distance > rules.max_word_distance)))
-                parts.append([*counts, failed, ~failed & ~odd, character_distance, word_distance])
+                parts.append([*counts, failed, ~failed & ~(odd & same_language), character_distance, word_distance])
             if parts:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(i) for i in range(len(names))] + [pa.array(np.concatenate(p)) for p in zip(*parts)],

@@ -42,6 +42,20 @@ def test_odd_histograms_are_rejected(spark):
     assert kept == set(range(60))
 
 
+def test_rare_and_unknown_languages_are_not_held_against_the_commonest(spark):
+    """All texts are made up: common English words among invented ones, and the same in Cyrillic letters."""
+    common = quality.COMMON_WORDS["en"].split()
+    english = lambda i: " ".join(f"{w} {common[(i + k) % len(common)]}" for k, w in enumerate(prose(i, 150).split()))
+    cyrillic = lambda i: prose(i, 200).translate({ord(a): b for a, b in zip("aeioulmnrst", "аеиоулмнрст")})
+    symbols = lambda text: text.replace(" ", " %$#7&* ")
+    texts = ([(i, english(i), "en") for i in range(60)] + [(i, cyrillic(i), "ru") for i in range(60, 63)]
+             + [(70, english(70), None), (71, english(71), "en-GB"), (72, symbols(english(72)), None)])
+    kept = lambda rows: {r["doc_id"] for r in quality.keep_good_documents(
+        spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()}
+    assert kept(texts) == {*range(63), 70, 71}
+    assert kept([t for t in texts if t[2] != "ru"] + [(80, cyrillic(80), None)]) == {*range(60), 70, 71, 80}
+
+
 def test_jensen_shannon():
     p = np.array([[1.0, 0.0], [0.5, 0.5]])
     assert quality.jensen_shannon(p, np.array([[0.0, 1.0], [0.5, 0.5]])) == pytest.approx([1, 0])
