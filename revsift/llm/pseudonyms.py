@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 import secrets
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from datetime import date
 from hashlib import blake2b
@@ -28,17 +29,32 @@ from revsift.sources.tables import read_table
 KEY_CONF = "spark.revsift.pseudonym.key"
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
+# Days of the month that cannot be read as a month: a date with one has a single reading.
+LATE_DAYS = [n for n in range(FIRST_DAY, LAST_DAY + 1) if date.fromordinal(n).day > 12]
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
+# Telephone numbers, those with a country code first.  Without one, three groups of three digits are
+# left as they are: French and Spanish texts write amounts that way.
+PHONES = [
+    r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{3,4}){2}",
+    r"\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?\d{1,3}(?:[ .-]?\d\d){4}",  # +33 6 12 34 56 78
+    r"\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?\d{1,3}[ .-]?\d{3}(?:[ .-]?\d\d){2}",  # +34 91 234 56 78
+    r"\+\d{1,3}[ .-]?\d{2,3}(?:[ .-]?\d\d){3}",  # +34 612 34 56 78
+    r"\+\d{1,3}[ .-]?\d{3,4}[ .-]?\d{4}",
+    r"\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}",
+    r"\d{3}(?P<gap>[ .-])\d{3}(?P=gap)\d{4}",
+    r"0[1-9](?P<pair_gap>[ .-])\d\d(?:(?P=pair_gap)\d\d){3}",  # 06 12 34 56 78
+    r"[6-9]\d\d(?: \d\d){3}",  # 612 34 56 78
+]
 # Personal data by kind.  Nothing word-like may stand on either side.
 PATTERNS = {
     "email": r"[A-Za-z0-9][\w.+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "date": r"\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4}",
+    "phone": "|".join(PHONES),
     "ip": r"\d{1,3}(?:\.\d{1,3}){3}",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{3,4}){2}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}",
     "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
 }
-PERSONAL = re.compile(r"(?<![\w+(@])(?:" + "|".join(f"(?P<{k}>{p})" for k, p in PATTERNS.items()) + r")(?![\w@])",
+PERSONAL = re.compile(r"(?<![\w+@])(?:" + "|".join(f"(?P<{k}>{p})" for k, p in PATTERNS.items()) + r")(?![\w@])",
                       re.ASCII)
 
 
@@ -101,15 +117,22 @@ def _ip(found: str, permute: Permutation) -> str | None:
 
 
 def _date(found: str, permute: Permutation) -> str | None:
-    order = slice(None) if found[4] == "-" else slice(None, None, -1)
+    """Year first, or day first, or else month first; the new date is read in the same way as the old one."""
+    numbers = [int(p) for p in re.split(r"\D", found)]
+    year_first = found[4] == "-"
+    month_first = not year_first and numbers[1] > 12
+    year, month, day = numbers if year_first else (numbers[2], *(numbers[:2] if month_first else numbers[1::-1]))
     try:
-        day = date(*[int(p) for p in re.split(r"\D", found)[order]]).toordinal()
+        old = date(year, month, day).toordinal()
     except ValueError:
         return None
-    if not FIRST_DAY <= day <= LAST_DAY:
+    if not FIRST_DAY <= old <= LAST_DAY:
         return None
-    new = date.fromordinal(FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date"))
-    return new.strftime("%Y-%m-%d" if found[4] == "-" else f"%d{found[2]}%m{found[5]}%Y")
+    if month_first:
+        new = date.fromordinal(LATE_DAYS[permute(bisect_left(LATE_DAYS, old), len(LATE_DAYS), "month-first date")])
+        return new.strftime(f"%m{found[2]}%d{found[5]}%Y")
+    new = date.fromordinal(FIRST_DAY + permute(old - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date"))
+    return new.strftime("%Y-%m-%d" if year_first else f"%d{found[2]}%m{found[5]}%Y")
 
 
 def _email(found: str, permute: Permutation) -> str:
