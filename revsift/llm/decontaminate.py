@@ -7,9 +7,11 @@ every document, and around each hit Myers' bit-parallel algorithm gives the
 edit distance of the whole item.
 
 Both sides are compared as lower-case words with single spaces between them.
-NULL and empty texts hold no item.  Items of fewer than ``min_characters`` are
-left out, as everyday phrases would match them.  Repeated items are found each
-by its own id, and repeated documents each get their row.
+NULL and empty texts hold no item.  Items of fewer than ``min_characters`` have
+to stand there word for word, as everyday phrases would match them with edits.
+In scripts without spaces, that takes a whole run of characters for a word.
+Repeated items are found each by its own id, and repeated documents each get
+their row.
 """
 
 from __future__ import annotations
@@ -61,16 +63,21 @@ class ItemPieces:
 
     def __init__(self, items: list[tuple[int, str]], rules: EditRules):
         self.items, places = [], []
+        short: dict[int, dict[int, list[int]]] = {}  # number of words -> hash -> item ids
         self.width = rules.piece_bytes
         for item_id, text in items:
             text = plain_text(text or "")
             if len(text) < rules.min_characters:
+                if text:
+                    same_size = short.setdefault(len(text.split()), {})
+                    same_size.setdefault(ta.hash_of_bytes(text.encode()), []).append(item_id)
                 continue
             edits = min(len(text) * rules.max_edits_percent // 100, len(text) // self.width - 1)
             cuts = [len(text) * k // (edits + 1) for k in range(edits + 1)]
             for cut in cuts:
                 places.append((ta.hash_of_bytes(text[cut:].encode()[:self.width]), len(self.items), cut))
             self.items.append((item_id, text, edits))
+        self.short = [(n, np.array(sorted(ids), np.uint64), ids) for n, ids in short.items()]
         places.sort()
         self.hashes = np.array([p[0] for p in places], np.uint64)
         self.places = [p[1:] for p in places]
@@ -92,6 +99,23 @@ class ItemPieces:
                 yield int(at[i]), *place
 
 
+    def short_items(self, data: np.ndarray, bounds: np.ndarray) -> list[dict[int, int]]:
+        """``{item id: 0}`` of the short items that each of some plain texts holds."""
+        found: list[dict[int, int]] = [{} for _ in bounds[1:]]
+        if not self.short:
+            return found
+        starts, ends = ta.runs(data != 0x20, bounds)
+        first, hasher = np.searchsorted(starts, bounds), ta.SpanHasher(data)
+        row = np.repeat(np.arange(len(found)), np.diff(first))
+        for n_words, known, ids in self.short:
+            at = np.flatnonzero(ta.within_rows(first, n_words, len(starts)))
+            hashes = hasher(starts[at], ends[at + n_words - 1])
+            held = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
+            for i, key in set(zip(row[at[held]].tolist(), hashes[held].tolist())):
+                found[i].update(dict.fromkeys(ids[key], 0))
+        return found
+
+
 def best_distance(pattern: str, text: str) -> int:
     """The fewest edits that turn ``pattern`` into some part of ``text`` (Myers 1999, one bit per character)."""
     where: dict[str, int] = {}
@@ -138,7 +162,8 @@ def _find(docs: DataFrame, items: list[tuple[int, str]], rules: EditRules) -> Da
             found = []
             for _, data, bounds in ta.slices(pc.utf8_lower(batch.column("__text"))):
                 data, bounds = plain(data, bounds)
-                found += [items_in(data[a:b], pieces) for a, b in zip(bounds, bounds[1:])]
+                found += [short | items_in(data[a:b], pieces)
+                          for short, a, b in zip(pieces.short_items(data, bounds), bounds, bounds[1:])]
             ids = [sorted({*f, *old}) for f, old in zip(found, batch.column("item_ids").to_pylist())]
             edits = [min([*f.values(), *([] if old is None else [old])], default=None)
                      for f, old in zip(found, batch.column("fewest_edits").to_pylist())]

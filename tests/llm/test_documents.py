@@ -115,6 +115,18 @@ def test_benchmark_items_are_found_despite_edits(spark, docs):
     assert decontaminate.clean_documents(rows, benchmark).count() == rows.count() - 2
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    texts = ["So: what is the Capital of Peru? Lima.", "what is the capital of perugia", "what is the capital", None, "",
+             "of peru", "Lima", "what is the", "capital of peru"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, "What is the capital of Peru?"), (2, "what is the capital of peru"), (3, "LIMA"),
+                                       (4, "?!"), (5, "")], "item_id bigint, text string")
+    found = {r["doc_id"]: (r["item_ids"], r["fewest_edits"])
+             for r in decontaminate.benchmark_hits(docs, benchmark, F.col("doc_id")).where("size(item_ids) > 0").collect()}
+    assert found == {0: ([1, 2, 3], 0), 6: ([3], 0)}
+    assert {r["doc_id"] for r in decontaminate.clean_documents(docs, benchmark).collect()} == {1, 2, 3, 4, 5, 7, 8}
+
+
 def test_edit_distance():
     def plain_distance(pattern, text):
         row = [0] * (len(text) + 1)
