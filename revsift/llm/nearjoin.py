@@ -99,8 +99,9 @@ def signatures(docs: DataFrame, rules: NearRules = NearRules()) -> DataFrame:
 
 
 def _bucket_blocks(texts: DataFrame, rules: NearRules) -> DataFrame:
-    """``(meeting, band, block, node)``: which texts are compared in which task.
+    """``(meeting, band, block, other, node)``: which texts are compared in which task.
 
+    A text of ``block`` comes to a meeting with block ``other``, which may have no texts.
     Buckets with the same texts in several bands are kept for the first only.
     """
     members = texts.select("node", "n_bytes", F.posexplode("bands").alias("band", "key"))
@@ -116,7 +117,7 @@ def _bucket_blocks(texts: DataFrame, rules: NearRules) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     return met.withColumn("other", other).select(
         F.xxhash64("band", "key", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"),
-        "band", "block", "node")
+        "band", "block", "other", "node")
 
 
 def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -162,7 +163,7 @@ def _compare(meeting: pa.Table, rules: NearRules) -> tuple[np.ndarray, np.ndarra
     wanted = bands[:, None, band] == bands[None, :, band]
     for k in range(band):
         wanted &= bands[:, None, k] != bands[None, :, k]
-    if len(np.unique(block)) > 1:
+    if block[0] != meeting.column("other")[0].as_py():
         wanted &= block[:, None] != block[None, :]
     np.fill_diagonal(wanted, False)
     if not wanted.any():

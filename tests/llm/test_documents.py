@@ -103,6 +103,13 @@ def test_large_buckets_are_compared_in_blocks(spark):
     assert {(r["class_id"], r["n_links"]) for r in rows} == {(0, 59)}
 
 
+def test_few_long_texts_in_many_blocks_are_counted_once(spark):
+    base = prose(5, 100).split()
+    docs = spark.createDataFrame([(i, " ".join([*base, f"x{i}"])) for i in range(6)], "doc_id bigint, text string")
+    rows = nearjoin.near_groups(docs, nearjoin.NearRules(block_bytes=200)).collect()
+    assert [(r["class_id"], r["n_links"]) for r in rows] == [(0, 5)] * 6
+
+
 def test_benchmark_items_are_found_despite_edits(spark, docs):
     item = " ".join(prose(50, 40).split())
     edited = item.replace(item.split()[7], "zz", 1).upper()
