@@ -107,7 +107,7 @@ def covering_addresses(urls: DataFrame, listed: DataFrame, size: FilterSize = Fi
 def hosts_by_name(hosts: DataFrame, parts: list[str]) -> DataFrame:
     """``(host, path)`` of the hosts with one of ``parts`` in a hyphenated name."""
     return hosts.where(F.col("host").rlike(rf"(^|[.-])({'|'.join(parts)})([.-]|$)")).select(
-        "host", F.lit("/").alias("path")).distinct()
+        "host", F.lit("").alias("path")).distinct()
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES,
