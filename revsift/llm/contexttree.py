@@ -30,11 +30,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsift.llm import textarrays as ta
+from revsift.llm.keyindex import KeyCounter, KeyIndex
 from revsift.llm.staging import staged
 from revsift.sources.tables import read_table
 
 EDGE = 0xFF  # stands before and after each text; no UTF-8 text holds it
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 END_TOKEN = -1  # keys of words are never negative
 CONTEXTS, WORDS, DOCUMENTS = 0, 1, 2  # kinds of rows that a chunk gets, in this order
 LN_2 = math.log(2)
@@ -47,60 +48,49 @@ class TreeRules:
     depth: int = 4  # at most 6, for keys of 64 bits
     folds: int = 7
     held_out_fold: int = 2
-    chunk_bytes: int = 16 << 20
+    chunk_bytes: int = 32 << 20
 
 
 def byte_strings(data: np.ndarray, bounds: np.ndarray, depth: int) -> np.ndarray:
     """For each byte of each text and for its end: the ``depth`` bytes before it and itself, as one number."""
-    rows = len(bounds) - 1
-    sizes = np.diff(bounds)
-    padded = np.full(len(data) + (rows + 1) * depth, EDGE, np.uint64)
-    padded[np.arange(len(data)) + np.repeat(np.arange(1, rows + 1) * depth, sizes)] = data
-    strings = np.zeros(len(padded) - depth, np.uint64)
-    for k in range(depth + 1):
-        strings = strings << np.uint64(8) | padded[k:k + len(strings)]
-    return strings[np.arange(len(data) + rows) + np.repeat(np.arange(rows) * (depth - 1), sizes + 1)]
+    ends = bounds[1:] + np.arange(len(bounds) - 1)
+    of_text = np.ones(len(data) + len(ends), bool)
+    of_text[ends] = False
+    joined = np.full(7 + len(of_text), EDGE, np.uint8)
+    joined[7:][of_text] = data
+    last_eight = np.ndarray(len(of_text), ">u8", joined, strides=(1,))  # overlapping: a number for every byte
+    strings = last_eight.astype(np.int64) & ((1 << 8 * (depth + 1)) - 1)
+    starts = np.concatenate(([0], ends[:-1] + 1))
+    for k in range(depth):  # nothing but edges before the start of a text
+        at = starts[starts + k <= ends] + k
+        strings[at] |= ((1 << 8 * (depth - k)) - 1) << 8 * (k + 1)
+    return strings
 
 
 def word_keys(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash of 63 bits for each word, and the index of each text's first word."""
     starts, ends = ta.runs(~ta.SPACE[data], bounds)
-    return ta.SpanHasher(data)(starts, ends) >> np.uint64(1), np.searchsorted(starts, bounds)
-
-
-def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.empty(0, np.int64)
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
-
-
-def _training_counts(keys: np.ndarray, held_out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct key with how often it stands in training documents, which may be never."""
-    marked, counts = np.unique(keys << np.uint64(1) | held_out.astype(np.uint64), return_counts=True)
-    return _sums(marked >> np.uint64(1), np.where(marked & np.uint64(1), 0, counts))
+    return (ta.SpanHasher(data)(starts, ends) >> np.uint64(1)).view(np.int64), np.searchsorted(starts, bounds)
 
 
 def count_strings(chunks: DataFrame, rules: TreeRules) -> DataFrame:
     """``(chunk, kind, key, n)``: all byte strings and words of each chunk, with their number in training documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, tuple[list, list]] = {CONTEXTS: ([], []), WORDS: ([], [])}
+        found = {CONTEXTS: KeyCounter(), WORDS: KeyCounter()}
         chunk, n_training = None, 0
         for batch in batches:
             chunk = batch.column("chunk")[0].as_py() if chunk is None and batch.num_rows else chunk
-            held = batch.column("held_out").to_numpy(zero_copy_only=False)
-            n_training += int((~held).sum())
+            trains = ~batch.column("held_out").to_numpy(zero_copy_only=False)
+            n_training += int(trains.sum())
             for at, data, bounds in ta.slices(batch.column("text"), SLICE_BYTES):
-                data, own = ta.LOWER[data], held[at:at + len(bounds) - 1]
+                data, own = ta.LOWER[data], trains[at:at + len(bounds) - 1]
                 words, first = word_keys(data, bounds)
-                for kind, keys, sizes in ((CONTEXTS, byte_strings(data, bounds, rules.depth), np.diff(bounds) + 1),
-                                          (WORDS, words, np.diff(first))):
-                    for total, part in zip(found[kind], _training_counts(keys, np.repeat(own, sizes))):
-                        total.append(part)
+                found[CONTEXTS].add(byte_strings(data, bounds, rules.depth), np.repeat(own, np.diff(bounds) + 1))
+                found[WORDS].add(words, np.repeat(own, np.diff(first)))
         if chunk is None:
             return
-        for kind, (keys, counts) in found.items():
-            keys, counts = _sums(np.concatenate(keys).view(np.int64), np.concatenate(counts))
+        for kind, counter in found.items():
+            keys, counts = counter.totals()
             if kind == WORDS:
                 keys, counts = np.append(keys, END_TOKEN), np.append(counts, n_training)
             yield pa.RecordBatch.from_pydict({"chunk": pa.array([chunk] * len(keys), pa.int32()),
@@ -181,10 +171,6 @@ def log_probabilities(strings: DataFrame, depth: int) -> DataFrame:
         F.sum(F.log10(chance)).alias("log10"))
 
 
-def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return values[np.searchsorted(keys, wanted.view(np.int64))]
-
-
 SCORES = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double, "
           "bits_per_byte double")
 
@@ -193,7 +179,7 @@ def _score_chunks(dealt: DataFrame, rules: TreeRules, smoothing: float) -> DataF
     """Scores of the documents of each chunk, whose rows follow those of its byte strings and words."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: dict[int, list[np.ndarray]] = {CONTEXTS: [], WORDS: []}
-        tables: dict[int, np.ndarray] = {}
+        tables: dict[int, tuple[KeyIndex, np.ndarray]] = {}
         for batch in batches:
             kinds = batch.column("kind").to_numpy()
             for kind, part in parts.items():
@@ -204,16 +190,18 @@ def _score_chunks(dealt: DataFrame, rules: TreeRules, smoothing: float) -> DataF
             batch = batch.slice(int(np.searchsorted(kinds, DOCUMENTS)))
             if not batch.num_rows:
                 continue
-            tables = tables or {kind: np.concatenate(part, axis=1) for kind, part in parts.items()}
+            if not tables:
+                for kind, part in parts.items():
+                    keys, values = np.concatenate(part, axis=1)
+                    tables[kind] = KeyIndex(keys), values.view(float)
             (strings, chances), (words, counts) = tables[CONTEXTS], tables[WORDS]
-            chances, counts = chances.view(float), counts.view(float)
             for at, data, bounds in ta.slices(batch.column("text"), SLICE_BYTES):
                 data, rows = ta.LOWER[data], len(bounds) - 1
                 keys, first = word_keys(data, bounds)
                 # The end of each text is its last token, and the smallest key.
-                seen = np.insert(_looked_up(words, counts, keys), first[1:], counts[0])
+                seen = np.insert(counts[words.find(keys)[0]], first[1:], counts[0])
                 token = first[:-1] + np.arange(rows)
-                found = _looked_up(strings, chances, byte_strings(data, bounds, rules.depth))
+                found = chances[strings.find(byte_strings(data, bounds, rules.depth))[0]]
                 score = np.add.reduceat(found, bounds[:-1] + np.arange(rows))
                 n_bytes = np.diff(bounds) + 1
                 yield pa.RecordBatch.from_arrays(
