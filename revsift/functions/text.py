@@ -44,8 +44,12 @@ def clean_text(c: Column | str) -> Column:
 def strip_punctuation(c: Column | str) -> Column:
     """Lower-case, trim white space, delete every character but a-z, 0-9 and white space."""
     text = F.lower(F.coalesce(_col(c), F.lit("")))
-    text = F.regexp_replace(text, f"^[{WS}]+|[{WS}]+$", "")
-    return F.regexp_replace(text, f"[^a-z0-9{WS}]", "")
+    return F.regexp_replace(trim_space(text), f"[^a-z0-9{WS}]", "")
+
+
+def trim_space(c: Column | str) -> Column:
+    """The text without white space of any kind at its ends."""
+    return F.regexp_replace(_col(c), f"^[{WS}]+|[{WS}]+$", "")
 
 
 def words(c: Column | str) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revsift.functions.text import contains_any, repeats_more_than
-from revsift.operators.reference import LabelTerms
+from revsift.operators.judges import OFF_TOPIC, SCORE_DIGITS, SPECULATIVE, Judge
 
 # Default keyword lists of the rule-based checks.
 PROFANITY_WORDS = ("shit", "fuck", "damn", "bitch", "idiot", "stupid")
@@ -32,10 +32,6 @@ POLICY_NAMES = ("profanity", "advertisement", "repetition", "low_quality", "rati
                 "duplicate", "irrelevant", "rant_without_visit")
 FLAG_COLUMNS = tuple(f"violation_{n}" for n in POLICY_NAMES)
 
-# Scores are rounded before they are compared, so that sums taken in another
-# order cannot flip a tie or a threshold.
-SCORE_DIGITS = 9
-
 
 @dataclass(frozen=True)
 class PolicySettings:
@@ -71,18 +67,14 @@ def rating_mismatch(rating: Column, polarity: Column, s: PolicySettings = Policy
     return F.coalesce(((rating >= 4) & (p < -m)) | ((rating <= 2) & (p > m)), F.lit(False))
 
 
-def label_beats(tokens: Column, terms: LabelTerms, winner: str, loser: str) -> Column:
-    """True when ``winner`` scores strictly more than ``loser`` over the tokens."""
-    return F.round(terms.score(tokens, winner), SCORE_DIGITS) > F.round(terms.score(tokens, loser), SCORE_DIGITS)
-
-
-def irrelevant(tokens: Column, terms: LabelTerms) -> Column:
-    return label_beats(tokens, terms, "irrelevant", "relevant")
+def irrelevant() -> Column:
+    """Off topic, as a judge has said before."""
+    return F.col(OFF_TOPIC)
 
 
-def rant_without_visit(text: Column, tokens: Column, terms: LabelTerms,
-                       s: PolicySettings = PolicySettings()) -> Column:
-    return contains_any(text, s.no_visit_phrases) | label_beats(tokens, terms, "speculative", "factual")
+def rant_without_visit(text: Column, s: PolicySettings = PolicySettings()) -> Column:
+    """A phrase of people who never went, or speculation, as a judge has said before."""
+    return contains_any(text, s.no_visit_phrases) | F.col(SPECULATIVE)
 
 
 def add_duplicate_flag(df: DataFrame, author_col: str, text_col: str,
@@ -100,18 +92,18 @@ def add_duplicate_flag(df: DataFrame, author_col: str, text_col: str,
 
 
 def add_row_flags(df: DataFrame, text_col: str, tokens_col: str, rating_col: str, polarity_col: str,
-                  terms: LabelTerms, s: PolicySettings = PolicySettings()) -> DataFrame:
+                  judge: Judge, s: PolicySettings = PolicySettings()) -> DataFrame:
     """The seven flags that need only the row itself."""
     text, tokens = F.col(text_col), F.col(tokens_col)
-    return df.withColumns({
+    return judge.add_verdicts(df, tokens_col).withColumns({
         "violation_profanity": profanity(text, s),
         "violation_advertisement": advertisement(text, s),
         "violation_repetition": repetition(tokens, s),
         "violation_low_quality": low_quality(tokens, s),
         "violation_rating_mismatch": rating_mismatch(F.col(rating_col), F.col(polarity_col), s),
-        "violation_irrelevant": irrelevant(tokens, terms),
-        "violation_rant_without_visit": rant_without_visit(text, tokens, terms, s),
-    })
+        "violation_irrelevant": irrelevant(),
+        "violation_rant_without_visit": rant_without_visit(text, s),
+    }).drop(OFF_TOPIC, SPECULATIVE)
 
 
 def add_has_violation(df: DataFrame) -> DataFrame:
@@ -124,13 +116,13 @@ def add_has_violation(df: DataFrame) -> DataFrame:
 
 
 def enforce(df: DataFrame, text_col: str, tokens_col: str, rating_col: str, polarity_col: str,
-            author_col: str, terms: LabelTerms, s: PolicySettings = PolicySettings(),
+            author_col: str, judge: Judge, s: PolicySettings = PolicySettings(),
             copied_col: str | None = None) -> DataFrame:
     """All eight flags, in report order, and ``has_violation``.
 
     Duplicates compare ``copied_col``, which is ``text_col`` unless given.
     """
-    flagged = add_row_flags(df, text_col, tokens_col, rating_col, polarity_col, terms, s)
+    flagged = add_row_flags(df, text_col, tokens_col, rating_col, polarity_col, judge, s)
     flagged = add_duplicate_flag(flagged, author_col, copied_col or text_col)
     ordered = [c for c in flagged.columns if c not in FLAG_COLUMNS] + list(FLAG_COLUMNS)
     extra = [c for c in ordered if c.startswith("violation_") and c not in FLAG_COLUMNS]

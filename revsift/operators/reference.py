@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 # Largest reference table turned into a literal map.  Map lookups scan the
 # keys, so a few thousand entries is the useful limit.
 MAX_INLINE_ENTRIES = 2000
-# Label terms have no other path, so more of them are slow but still right.
-MAX_LABEL_TERMS = 100_000
 
 
 def collect_bounded(df: DataFrame, limit: int = MAX_INLINE_ENTRIES) -> list | None:
@@ -45,6 +43,13 @@ def literal_array(values) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
 
+def one_entry_per_term(lexicon: DataFrame) -> DataFrame:
+    """The lexicon with one row for each term and kind: of repeated ones, that with the smallest scores."""
+    scores = F.struct("polarity", "subjectivity", "intensity")
+    return (lexicon.filter(F.col("term").isNotNull()).groupBy("term", "kind").agg(F.min(scores).alias("scores"))
+            .select("term", "kind", "scores.*"))
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Sentiment lexicon: word scores, intensifier factors and negation words."""
@@ -56,13 +61,11 @@ class Lexicon:
 
     @classmethod
     def from_table(cls, lexicon: DataFrame, limit: int = MAX_INLINE_ENTRIES) -> "Lexicon | None":
-        rows = collect_bounded(lexicon.select("term", "kind", "polarity", "subjectivity", "intensity"), limit)
+        rows = collect_bounded(one_entry_per_term(lexicon), limit)
         if rows is None:
             return None
         polarity, subjectivity, intensity, negations = {}, {}, {}, set()
         for r in rows:
-            if r.term is None:
-                continue
             if r.kind == "word":
                 polarity[r.term] = float(r.polarity) if r.polarity is not None else 0.0
                 subjectivity[r.term] = float(r.subjectivity) if r.subjectivity is not None else 0.0
@@ -73,30 +76,9 @@ class Lexicon:
         return cls(polarity, subjectivity, intensity, tuple(sorted(negations)))
 
 
-@dataclass(frozen=True)
-class LabelTerms:
-    """Term weights per label: ``weights[label][term]``."""
-
-    weights: dict
-
-    @classmethod
-    def from_table(cls, label_terms: DataFrame, limit: int = MAX_LABEL_TERMS) -> "LabelTerms":
-        """The table's weights; more than ``limit`` rows are an error, never a silent change of the scores."""
-        rows = collect_bounded(label_terms.select("label", "term", "weight").distinct(), limit)
-        if rows is None:
-            raise ValueError(f"more than {limit} label terms")
-        weights: dict = {}
-        for r in rows:
-            if r.label is None or r.term is None or r.weight is None:
-                continue
-            weights.setdefault(r.label, {})[r.term] = float(r.weight)
-        return cls(weights)
-
-    def score(self, tokens: Column, label: str) -> Column:
-        """Sum over the tokens, each occurrence counted, of the label's weight of the token."""
-        table = literal_map(self.weights.get(label, {}), "double")
-        return F.aggregate(tokens, F.lit(0.0),
-                           lambda acc, t: acc + F.coalesce(F.try_element_at(table, t), F.lit(0.0)))
+def one_translation(glossary: DataFrame) -> DataFrame:
+    """The glossary with one translation for each term of a language: the first in code-point order."""
+    return glossary.groupBy("language", "term").agg(F.min("term_en").alias("term_en"))
 
 
 @dataclass(frozen=True)
@@ -107,7 +89,7 @@ class Glossary:
 
     @classmethod
     def from_table(cls, glossary: DataFrame, limit: int = MAX_INLINE_ENTRIES) -> "Glossary | None":
-        rows = collect_bounded(glossary.select("language", "term", "term_en").distinct(), limit)
+        rows = collect_bounded(one_translation(glossary), limit)
         if rows is None:
             return None
         terms: dict = {}

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revsift.operators.reference import Lexicon, literal_array, literal_map
+from revsift.operators.reference import Lexicon, literal_array, literal_map, one_entry_per_term
 
 
 def _clamp(c: Column, lo: float, hi: float) -> Column:
@@ -83,7 +83,7 @@ def _add_sentiment_by_join(df: DataFrame, tokens_col: str, lexicon_table: DataFr
     scores back to every row that holds it.
     """
     keyed = df.withColumn("__row", F.sha2(F.array_join(tokens_col, " "), 256))
-    lex = lexicon_table.select("term", "kind", "polarity", "subjectivity", "intensity")
+    lex = one_entry_per_term(lexicon_table)
     words = lex.filter(F.col("kind") == "word").select(
         F.col("term").alias("__tok"), F.coalesce("polarity", F.lit(0.0)).alias("__p"),
         F.coalesce("subjectivity", F.lit(0.0)).alias("__s"))

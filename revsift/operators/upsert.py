@@ -12,6 +12,7 @@ adaptive execution broadcasts when the batch is small.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,9 +66,14 @@ def read_stored(spark: SparkSession, table_dir: str, schema: str, before: int |
     return spark.read.schema(schema).parquet(snap)
 
 
+def snapshot_path(table_dir: str, version: int) -> str:
+    """A fresh folder for snapshot ``version``; newer versions sort later."""
+    return f"{table_dir}/{SNAPSHOT_PREFIX}{version:020d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_snapshot(df: DataFrame, table_dir: str, version: int) -> DataFrame:
-    """Write ``df`` as snapshot ``version`` (newer versions sort later) and return it read back."""
-    path = f"{table_dir}/{SNAPSHOT_PREFIX}{version:020d}-{uuid.uuid4().hex[:8]}"
+    """Write ``df`` as snapshot ``version`` and return it read back."""
+    path = snapshot_path(table_dir, version)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -118,12 +124,26 @@ def _complete_batches(spark: SparkSession, table_dir: str) -> dict[int, str]:
     return {v: f"{table_dir}/{n}" for v, n in found.items()}
 
 
-def append_once(df: DataFrame, table_dir: str, version: int) -> None:
-    """Append ``df`` to an append-only table as batch ``version``, unless that batch is already there."""
+def _write_parquet(df: DataFrame, path: str) -> None:
+    df.write.mode("errorifexists").parquet(path)
+
+
+def append_once(df: DataFrame, table_dir: str, version: int,
+                write: Callable[[DataFrame, str], None] = _write_parquet) -> bool:
+    """Append ``df`` to an append-only table as batch ``version``, unless that batch is already there.
+
+    Says whether ``df`` was read and written.
+    """
     spark = df.sparkSession
     if version in _complete_batches(spark, table_dir):
-        return
-    df.write.mode("errorifexists").parquet(f"{table_dir}/{BATCH_PREFIX}{version:020d}-{uuid.uuid4().hex[:8]}")
+        return False
+    write(df, f"{table_dir}/{BATCH_PREFIX}{version:020d}-{uuid.uuid4().hex[:8]}")
+    return True
+
+
+def appended_paths(spark: SparkSession, table_dir: str) -> list[str]:
+    """The folders of an append-only table's complete batches, oldest first."""
+    return sorted(_complete_batches(spark, table_dir).values())
 
 
 def append_new(df: DataFrame, table_dir: str, key: str, version: int | None = None) -> None:
@@ -143,7 +163,7 @@ def append_new(df: DataFrame, table_dir: str, key: str, version: int | None = No
 
 def read_appended(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """Every complete batch of an append-only table, each batch once."""
-    paths = sorted(_complete_batches(spark, table_dir).values())
+    paths = appended_paths(spark, table_dir)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

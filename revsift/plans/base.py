@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revsift.functions.numbers import parse_decimal
 from revsift.operators import policy, upsert
-from revsift.operators.reference import LabelTerms
+from revsift.operators.judges import Judge, LabelTerms
 from revsift.operators.reviews import with_clean_text
 from revsift.operators.sentiment import add_sentiment
 from revsift.session import store_root
@@ -37,7 +37,7 @@ def scored(df: DataFrame, lexicon: DataFrame, tokens_col: str = "tokens") -> Dat
     return add_sentiment(df, tokens_col, lexicon)
 
 
-def enforce_reviews(reviews: DataFrame, lexicon: DataFrame, label_terms: DataFrame,
+def enforce_reviews(reviews: DataFrame, lexicon: DataFrame, judge: Judge,
                     settings: policy.PolicySettings = policy.PolicySettings()) -> DataFrame:
     """Raw review rows with cleaned text, sentiment, the eight flags and ``has_violation``.
 
@@ -46,15 +46,14 @@ def enforce_reviews(reviews: DataFrame, lexicon: DataFrame, label_terms: DataFra
     """
     df = cleaned(reviews).withColumn("rating_value", parse_decimal("rating"))
     df = scored(df, lexicon)
-    terms = LabelTerms.from_table(label_terms)
     return policy.enforce(df, "text_clean", "tokens", "rating_value", "sentiment_polarity",
-                          "author_name", terms, settings)
+                          "author_name", judge, settings)
 
 
 def enforced(spark: SparkSession, data_dir: str, reviews: DataFrame | None = None) -> DataFrame:
     reviews = raw_reviews(spark, data_dir) if reviews is None else reviews
     return enforce_reviews(reviews, table(spark, data_dir, "sentiment_lexicon"),
-                           table(spark, data_dir, "label_terms"))
+                           LabelTerms.from_table(table(spark, data_dir, "label_terms")))
 
 
 def overwrite_table(df: DataFrame, name: str) -> DataFrame:

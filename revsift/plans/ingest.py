@@ -14,7 +14,7 @@ from revsift.operators.reviews import business_match
 from revsift.operators.validate import valid_write, with_place_checks, with_review_checks
 from revsift.plans import duck
 from revsift.plans.base import raw_reviews, scraped_reviews, table
-from revsift.session import new_run_dir
+from revsift.session import new_run_dir, store_root
 from revsift.sources.csv import append_csv, read_csv, write_csv
 
 
@@ -200,12 +200,21 @@ FROM l WHERE rn = 1 AND regexp_matches(business_name, 'golden wok', 'i')"""
 # --- CSV data sets ------------------------------------------------------------------------
 
 
+def replace_csv(df: DataFrame, table_dir: str) -> DataFrame:
+    """Replace a stored CSV data set with ``df`` and return the stored rows.
+
+    The new rows are written beside the old ones and count from then on, so a
+    failed write leaves the earlier data set as it was.
+    """
+    path = upsert.snapshot_path(table_dir, upsert.next_version(df.sparkSession, table_dir))
+    write_csv(df, path)
+    return read_csv(df.sparkSession, upsert.latest_snapshot(df.sparkSession, table_dir), df.schema)
+
+
 def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review export written as a headered CSV folder and read back with its own schema."""
     df = table(spark, data_dir, "raw_reviews")
-    path = new_run_dir(spark, "csv_roundtrip") + "/reviews_csv"
-    write_csv(df, path)
-    return read_csv(spark, path, df.schema)
+    return replace_csv(df, f"{store_root(spark)}/reviews_csv")
 
 
 def csv_append(spark: SparkSession, data_dir: str) -> DataFrame:

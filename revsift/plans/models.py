@@ -10,26 +10,31 @@ from revsift.plans.base import cleaned, raw_reviews, table
 from revsift.session import new_run_dir
 
 
-def train_on_annotations(spark: SparkSession, data_dir: str, label_col: str) -> tuple[TextClassifier, DataFrame]:
-    """Fit on every annotation row joined to its review's cleaned text; return the model and the reviews."""
+def trained_on_annotations(spark: SparkSession, data_dir: str, label_col: str) -> TextClassifier | None:
+    """A saved model of every annotation row joined to its review's cleaned text; None without annotated reviews."""
     reviews = raw_reviews(spark, data_dir).select("ingest_seq", "text")
     labels = table(spark, data_dir, "review_labels").select("ingest_seq", F.col(label_col).alias("label"))
     train = cleaned(labels.filter(F.col("label").isNotNull()).join(reviews, "ingest_seq"))
+    if train.isEmpty():
+        return None
     model = TextClassifier.fit(train, "label")
     model.save(new_run_dir(spark, f"models/{label_col}"))
-    return model, cleaned(reviews)
+    return model
+
+
+def _predicted(spark: SparkSession, data_dir: str, label_col: str) -> DataFrame:
+    reviews = cleaned(raw_reviews(spark, data_dir).select("ingest_seq", "text"))
+    return trained_on_annotations(spark, data_dir, label_col).predict(reviews).select("ingest_seq", "prediction")
 
 
 def relevance_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each review is about the business (1) or not (0), from a model of annotated relevance."""
-    model, reviews = train_on_annotations(spark, data_dir, "is_relevant")
-    return model.predict(reviews).select("ingest_seq", "prediction")
+    return _predicted(spark, data_dir, "is_relevant")
 
 
 def rant_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each review is a rant without a visit (1), from a model of annotated rants."""
-    model, reviews = train_on_annotations(spark, data_dir, "is_rant")
-    return model.predict(reviews).select("ingest_seq", "prediction")
+    return _predicted(spark, data_dir, "is_rant")
 
 
 def held_out_fold(key: str, folds: int) -> F.Column:

@@ -14,7 +14,7 @@ from revsift.plans.base import scraped_reviews, table
 from revsift.plans.ingest import merge_records, merge_review_writes
 from revsift.sources.tables import spread
 from revsift.session import new_run_dir
-from revsift.sources.csv import append_csv
+from revsift.sources.csv import read_csv, write_csv
 from revsift.sources.html import elements
 
 
@@ -100,7 +100,7 @@ def category_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place category chosen from the text of each distinct ``category`` div."""
     els = page_elements(spark, data_dir)
     texts = els.filter((F.col("tag") == "div") & F.array_contains("classes", "category")).select(
-        F.trim(F.col("text")).alias("text")).distinct()
+        tx.trim_space("text").alias("text")).distinct()
     return texts.select("text", F.coalesce(extract.category_from_text(F.col("text")), F.lit("Restaurant"))
                         .alias("category"))
 
@@ -130,21 +130,26 @@ def review_records_from_pages(spark: SparkSession, data_dir: str, max_reviews: i
 PAGE_SEQ_START = 1 << 62
 PAGE_SEQ_STEP = 1 << 24  # room for the blocks of one page
 
-FLAT_REVIEW_COLUMNS = ["review_id", "place_id", "business_name", "user_id", "user_name", "rating", "text",
-                       "language", "timestamp", "review_url"]
+FLAT_REVIEW_SCHEMA = (
+    "review_id STRING, place_id STRING, business_name STRING, user_id STRING, user_name STRING, rating BIGINT, "
+    "text STRING, language STRING, timestamp TIMESTAMP_NTZ, review_url STRING")
 
 
 def captured_writes(records: DataFrame, places: DataFrame) -> DataFrame:
-    """Review records as collector writes, attached to their place by id; records without a known place drop."""
+    """Review records as collector writes, named after their place.
+
+    A place that no search page lists takes the business name of the review page.
+    A record without a place id stays, to be set apart as an invalid write.
+    """
     keyed = records.withColumns({
         "review_id": row_key("captured-review", F.col("page_id"), F.col("block")),
         "user_id": row_key("captured-user", F.col("page_id"), F.col("block")),
         "write_seq": F.lit(PAGE_SEQ_START) + F.col("page_id") * F.lit(PAGE_SEQ_STEP) + F.col("block"),
     })
     named = places.select("place_id", F.col("name").alias("place_name"))
-    joined = keyed.join(named, "place_id")
+    joined = keyed.join(named, "place_id", "left")
     return joined.select(
-        "write_seq", "review_id", "place_id", F.col("place_name").alias("business_name"), "user_id",
+        "write_seq", "review_id", "place_id", F.coalesce("place_name", "business_name").alias("business_name"), "user_id",
         F.col("author_name").alias("user_name"), F.col("rating").cast("bigint").alias("rating"),
         tx.clean_text("text").alias("text"), F.col("captured_at").alias("scraped_at"))
 
@@ -160,7 +165,8 @@ def ingest_pages(spark: SparkSession, page_table: DataFrame, data_dir: str, stor
     """Load places and reviews of saved pages into the stored tables and append new reviews to the flat file.
 
     Loading a page again changes nothing: places count each card once, reviews
-    are merged by key, and the flat file takes only reviews new to the store.
+    are merged by key, and the flat file takes only reviews new to the store.  It
+    takes them as a numbered batch, so a load that failed half way can run again.
     """
     from revsift.plans.language import language_model
     els = stored_elements(page_table)
@@ -175,10 +181,15 @@ def ingest_pages(spark: SparkSession, page_table: DataFrame, data_dir: str, stor
     new = writes.filter(valid_write(writes)).join(before, "review_id", "left_anti")
     flat = new.select("review_id", "place_id", "business_name", "user_id", "user_name", "rating", "text", "language",
                       F.col("scraped_at").alias("timestamp"), "review_url")
-    append_csv(flat, f"{store_dir}/reviews_csv", FLAT_REVIEW_COLUMNS)
+    upsert.append_once(flat, f"{store_dir}/reviews_csv", upsert.next_version(spark, f"{store_dir}/reviews"), write_csv)
     return merge_review_writes(spark, writes, store_dir)
 
 
+def flat_reviews(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The flat review file that page loads have built so far."""
+    return read_csv(spark, upsert.appended_paths(spark, f"{store_dir}/reviews_csv"), FLAT_REVIEW_SCHEMA)
+
+
 def ingest_captured_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every saved page into fresh stored tables; return the stored reviews."""
     store = new_run_dir(spark, "page_store")
@@ -203,7 +214,10 @@ def load_business(spark: SparkSession, data_dir: str, pattern: str = "golden wok
         store_dir = new_run_dir(spark, "service_store")
         merge_review_writes(spark, scraped_reviews(spark, data_dir), store_dir)
     if business_of_store(spark, store_dir, pattern).isEmpty():
-        ingest_pages(spark, filter_business(pages(spark, data_dir), pattern), data_dir, store_dir)
+        # Any search page may list the business, but only its own pages hold its reviews.
+        saved = pages(spark, data_dir)
+        own = filter_business(saved.filter(F.col("kind") == "reviews"), pattern)
+        ingest_pages(spark, saved.filter(F.col("kind") == "search").unionByName(own), data_dir, store_dir)
     return business_of_store(spark, store_dir, pattern).select(
         "review_id", "place_id", "user_id", "user_name", "text", F.col("rating").cast("double").alias("rating"),
         "language", F.date_format("scraped_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("timestamp"))

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from revsift.functions.numbers import parse_decimal
 from revsift.functions.text import clean_text
 from revsift.operators import policy
+from revsift.operators.classifier import TextClassifier
 from revsift.operators.evaluate import flag_scores, score_summary
-from revsift.operators.reference import LabelTerms
+from revsift.operators.judges import RANT, RELEVANCE, SCORE_DIGITS, LabelTerms, TrainedJudge
 from revsift.operators.reviews import filter_business
 from revsift.operators.sentiment import sentiment_label
 from revsift.plans import duck
-from revsift.plans.base import (cleaned, empty_topic_map, enforced, overwrite_table, raw_reviews, scored, table)
+from revsift.plans.base import (cleaned, empty_topic_map, enforce_reviews, enforced, overwrite_table, raw_reviews,
+                                scored, table)
+from revsift.plans.models import trained_on_annotations
 
 ENFORCED_TABLE = "enforced_reviews"
 
@@ -29,8 +32,9 @@ def _flag(reviews: DataFrame, name: str, flag: Column) -> DataFrame:
     return reviews.select("ingest_seq", flag.alias(f"violation_{name}"))
 
 
-def _label_terms(spark: SparkSession, data_dir: str) -> LabelTerms:
-    return LabelTerms.from_table(table(spark, data_dir, "label_terms"))
+def _judged_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    terms = LabelTerms.from_table(table(spark, data_dir, "label_terms"))
+    return terms.add_verdicts(_cleaned_reviews(spark, data_dir), "tokens")
 
 
 def violation_profanity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,13 +72,12 @@ def violation_duplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def violation_irrelevant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews whose words weigh more toward off-topic than toward the business."""
-    return _flag(_cleaned_reviews(spark, data_dir), "irrelevant", policy.irrelevant(F.col("tokens"), _label_terms(spark, data_dir)))
+    return _flag(_judged_reviews(spark, data_dir), "irrelevant", policy.irrelevant())
 
 
 def violation_rant_without_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rants by people who say they never went, by phrase or by speculative wording."""
-    return _flag(_cleaned_reviews(spark, data_dir), "rant_without_visit",
-                 policy.rant_without_visit(F.col("text_clean"), F.col("tokens"), _label_terms(spark, data_dir)))
+    return _flag(_judged_reviews(spark, data_dir), "rant_without_visit", policy.rant_without_visit(F.col("text_clean")))
 
 
 def enforce_policies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +86,19 @@ def enforce_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     return overwrite_table(df, ENFORCED_TABLE)
 
 
+def enforce_trained_policies(spark: SparkSession, data_dir: str, relevance: TextClassifier | None = None,
+                             rants: TextClassifier | None = None) -> DataFrame:
+    """Apply every policy with classifiers in place of term weights, and overwrite the enforced table.
+
+    A classifier that isn't given is trained on the annotations.  Without any
+    annotation there is none: nothing is off topic, and only phrases make a rant.
+    """
+    judge = TrainedJudge(relevance or trained_on_annotations(spark, data_dir, "is_relevant"),
+                         rants or trained_on_annotations(spark, data_dir, "is_rant"))
+    df = enforce_reviews(raw_reviews(spark, data_dir), table(spark, data_dir, "sentiment_lexicon"), judge)
+    return overwrite_table(df.select("ingest_seq", RELEVANCE, RANT, *policy.FLAG_COLUMNS, "has_violation"), ENFORCED_TABLE)
+
+
 def violation_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names of the policies each review breaks, in one text column."""
     return enforced(spark, data_dir).select("ingest_seq", policy.violation_type().alias("policy_violation_type"))
@@ -167,10 +183,9 @@ def best_label(spark: SparkSession, data_dir: str, labels: Sequence[str] = DEFAU
     """The best of the candidate labels for each review by summed term weights; ties to the earlier label."""
     terms = LabelTerms.from_table(table(spark, data_dir, "label_terms"))
     df = cleaned(raw_reviews(spark, data_dir).select("ingest_seq", "text"))
-    scores = F.array(*[terms.score(F.col("tokens"), lab) for lab in labels])
-    rounded = F.transform(F.col("__scores"), lambda x: F.round(x, policy.SCORE_DIGITS))
+    rounded = F.transform(F.col("__scores"), lambda x: F.round(x, SCORE_DIGITS))
     best = F.array_position(rounded, F.array_max(rounded))
-    return (df.withColumn("__scores", scores)
+    return (terms.add_scores(df, "tokens", labels, "__scores")
             .select("ingest_seq",
                     F.element_at(F.array(*[F.lit(lab) for lab in labels]), best.cast("int")).alias("best_label"),
                     F.element_at("__scores", best.cast("int")).alias("best_score")))

@@ -66,8 +66,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     marked.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV folder written by ``write_csv`` with the given schema.
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
+    """Read one or several CSV folders written by ``write_csv`` with the given schema.
 
     Multi-line records cannot be split, so each file is one task; a data set
     written by many tasks is many files and reads in parallel.

@@ -12,8 +12,8 @@ from .conftest import assert_same_rows, data_dir
 
 def test_relevance_classifier_covers_every_review(spark, duck):
     folder = data_dir("sf0.01")
-    model, reviews = models.train_on_annotations(spark, folder, "is_relevant")
-    scored = model.predict(reviews).cache()
+    model = models.trained_on_annotations(spark, folder, "is_relevant")
+    scored = model.predict(cleaned(raw_reviews(spark, folder).select("ingest_seq", "text"))).cache()
     assert scored.count() == raw_reviews(spark, folder).count()
     assert scored.filter(F.col("prediction").isNull() | ~F.col("prediction").isin(0, 1)).count() == 0
     per_text = scored.groupBy("text_clean").agg(F.countDistinct("prediction").alias("n"))

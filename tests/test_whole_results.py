@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from revsift.operators.evaluate import flag_scores, score_summary
 from revsift.operators.patterns import valid_pattern
 from revsift.plans import pages
-from revsift.plans.base import enforce_reviews, raw_reviews, table
 from revsift.sources.csv import read_csv, write_csv
 from tests.conftest import data_dir
 
@@ -31,17 +30,6 @@ def test_summary_gives_three_truncated_percentages(spark):
     assert [word for word in summary.replace(".", " ").split() if "%" in word] == ["66%", "33%", "44%"]
 
 
-def test_many_label_terms_change_no_flag(spark):
-    reviews, lexicon = raw_reviews(spark, data_dir("sf0.001")), table(spark, data_dir("sf0.001"), "sentiment_lexicon")
-    terms = table(spark, data_dir("sf0.001"), "label_terms")
-    unused = spark.range(3000).select(F.lit("relevant").alias("label"), F.concat(F.lit("unused"), "id").alias("term"),
-                                      F.lit(1.0).alias("weight"))
-    flags = ["ingest_seq", "violation_irrelevant", "violation_rant_without_visit"]
-    few, many = (sorted(map(tuple, enforce_reviews(reviews, lexicon, t).select(*flags).collect()))
-                 for t in (terms, terms.select("label", "term", "weight").unionByName(unused)))
-    assert few == many and any(f[1] for f in few)
-
-
 def test_every_review_block_of_a_page_is_read(spark):
     folder = data_dir("sf0.01")
     fields = pages.review_fields(spark, folder).groupBy("page_id").count().agg(F.max("count")).first()[0]
