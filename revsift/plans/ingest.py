@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revsift.functions import text as tx
 from revsift.functions.keys import name_key, row_key
 from revsift.functions.numbers import truncated_rating
-from revsift.operators import places, upsert
+from revsift.operators import places, stepwise, upsert
 from revsift.operators.language import LanguageModel
 from revsift.operators.reviews import business_match
 from revsift.operators.validate import valid_write, with_place_checks, with_review_checks
@@ -155,6 +155,12 @@ def upsert_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert.place_view(merged_collector_tables(spark, data_dir)["places"])
 
 
+def stepwise_place_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each place's review count and its mean rating, rounded after every valid write."""
+    writes = scraped_reviews(spark, data_dir)
+    return stepwise.stepwise_places(writes.filter(valid_write(writes)))
+
+
 _VALID_WRITES = """
 v AS (SELECT * FROM scraped_reviews WHERE coalesce(review_id <> '', false) AND coalesce(place_id <> '', false)
       AND text IS NOT NULL AND rating BETWEEN 1 AND 5)"""
@@ -173,6 +179,17 @@ SELECT place_id, arg_max(business_name, write_seq) AS name, count(*) AS num_revi
        {duck.round2('avg(rating)')} AS avg_rating FROM v GROUP BY place_id"""
 
 
+STEPWISE_PLACE_RATING_SQL = f"""
+WITH RECURSIVE {_VALID_WRITES},
+o AS (SELECT place_id, rating, row_number() OVER (PARTITION BY place_id ORDER BY write_seq) AS i FROM v),
+step AS (SELECT place_id, i, CAST(rating AS DOUBLE) AS mean FROM o WHERE i = 1
+         UNION ALL
+         SELECT o.place_id, o.i, {duck.round2('(mean * (o.i - 1) + o.rating) / o.i')} FROM step JOIN o
+         ON o.place_id = step.place_id AND o.i = step.i + 1)
+SELECT place_id, arg_max(business_name, write_seq) AS name, count(*) AS num_reviews,
+       (SELECT arg_max(mean, i) FROM step WHERE step.place_id = v.place_id) AS avg_rating FROM v GROUP BY place_id"""
+
+
 def business_reviews(spark: SparkSession, data_dir: str, pattern: str = "golden wok") -> DataFrame:
     """One business's stored reviews in the returned-review shape."""
     stored = merged_collector_tables(spark, data_dir)["reviews"]

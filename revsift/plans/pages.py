@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from revsift.functions import text as tx
 from revsift.functions.keys import row_key
-from revsift.operators import extract, upsert
+from revsift.operators import extract, saved_reviews, upsert
 from revsift.operators.reviews import filter_business
 from revsift.operators.validate import valid_write
 from revsift.plans.base import scraped_reviews, table
 from revsift.plans.ingest import merge_records, merge_review_writes
-from revsift.sources.tables import spread
+from revsift.sources.tables import spread, written_once
 from revsift.session import new_run_dir
 from revsift.sources.csv import read_csv, write_csv
 from revsift.sources.html import elements
@@ -126,6 +126,12 @@ def review_records_from_pages(spark: SparkSession, data_dir: str, max_reviews: i
         "page_id", "position", "location", "business_name", "author_name", "rating", "text", "relative_time")
 
 
+def merge_saved_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record for each review that the site has marked, however often its pages were saved."""
+    p = pages(spark, data_dir)
+    return saved_reviews.merge_saves(saved_reviews.marked_reviews(stored_elements(p), p))
+
+
 # Reviews read from pages are numbered from here on, far above any collector's own sequence.
 PAGE_SEQ_START = 1 << 62
 PAGE_SEQ_STEP = 1 << 24  # room for the blocks of one page
@@ -154,13 +160,6 @@ def captured_writes(records: DataFrame, places: DataFrame) -> DataFrame:
         tx.clean_text("text").alias("text"), F.col("captured_at").alias("scraped_at"))
 
 
-def written_once(records: DataFrame, name: str) -> DataFrame:
-    """Extracted records written to a run folder and read back, so that several readers cost one extraction."""
-    path = new_run_dir(records.sparkSession, name)
-    records.write.parquet(path)
-    return records.sparkSession.read.parquet(path)
-
-
 def ingest_pages(spark: SparkSession, page_table: DataFrame, data_dir: str, store_dir: str) -> dict:
     """Load places and reviews of saved pages into the stored tables and append new reviews to the flat file.
 
