@@ -8,10 +8,10 @@ edit distance of the whole item.
 
 Both sides are compared as lower-case words with single spaces between them.
 NULL and empty texts hold no item.  Items of fewer than ``min_characters`` have
-to stand there word for word, as everyday phrases would match them with edits.
-In scripts without spaces, that takes a whole run of characters for a word.
-Repeated items are found each by its own id, and repeated documents each get
-their row.
+to stand there word for word, and are listed apart: everyday phrases are no sign
+of a leak, so they condemn no document.  In scripts without spaces, that takes a
+whole run of characters for a word.  Repeated items are found each by its own id,
+which may be NULL and then comes last, and repeated documents each get their row.
 """
 
 from __future__ import annotations
@@ -39,6 +39,27 @@ class EditRules:
     items_bytes: int = 16 << 20  # text of items that tasks hold at a time
 
 
+SHARED = 8  # items with a piece in common, from which on they are sifted before they are compared
+GRAM = 4  # bytes
+
+
+def grams(data: np.ndarray) -> np.ndarray:
+    """A 16-bit hash of every ``GRAM`` bytes."""
+    numbers = np.ndarray(max(0, len(data) - GRAM + 1), "<u4", np.ascontiguousarray(data), strides=(1,)).astype(np.uint32)
+    return (numbers * np.uint32(0x9E3779B1) >> np.uint32(16)).astype(np.uint16)
+
+
+@dataclass
+class _Sharers:
+    """Items with a piece in common: their grams, how many of them have to be near, and how far they reach."""
+
+    grams: np.ndarray
+    first: np.ndarray
+    needed: np.ndarray
+    before: int
+    after: int
+
+
 def plain(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text as lower-case words, one space after each word that has anything behind it."""
     inside = ta.LETTER_OR_DIGIT[data]
@@ -83,6 +104,7 @@ class ItemPieces:
         self.places = [p[1:] for p in places]
         self.may_start = np.zeros(1 << 16, bool)  # spares most positions the binary search
         self.may_start[(self.hashes >> np.uint64(48)).astype(int)] = True
+        self._sharers: dict[int, _Sharers] = {}
 
     def hits(self, data: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """``(position, item, place of the piece in the item)`` of every piece found in ``data``."""
@@ -95,9 +117,38 @@ class ItemPieces:
         low = np.searchsorted(self.hashes, hashes[at], "left")
         high = np.searchsorted(self.hashes, hashes[at], "right")
         for i in np.flatnonzero(high > low):
-            for place in self.places[low[i]:high[i]]:
-                yield int(at[i]), *place
-
+            position = int(at[i])
+            for place in self._possible(int(low[i]), int(high[i]), data, position):
+                yield position, *place
+
+    def _possible(self, low: int, high: int, data: np.ndarray, position: int) -> list[tuple[int, int]]:
+        """The places ``low`` to ``high``, without items that can't stand around ``position``.
+
+        An edit spoils few of an item's grams, so the others have to be near.
+        """
+        places = self.places[low:high]
+        if len(places) <= SHARED:
+            return places
+        if low not in self._sharers:
+            self._sharers[low] = self._sift_by(places)
+        own = self._sharers[low]
+        near = np.zeros(1 << 16, np.int32)
+        near[grams(data[max(0, position - own.before):position + own.after])] = 1
+        enough = np.add.reduceat(near[own.grams], own.first) >= own.needed
+        return [places[k] for k in np.flatnonzero(enough)]
+
+    def _sift_by(self, places: list[tuple[int, int]]) -> _Sharers:
+        parts, needed, before, after = [], [], 0, 0
+        for item, cut in places:
+            _, text, edits = self.items[item]
+            data = text.encode()
+            start = len(text[:cut].encode())
+            before, after = max(before, start + 4 * edits), max(after, len(data) - start + 4 * edits)
+            parts.append(grams(np.frombuffer(data, np.uint8)))
+            widest = max(len(c.encode()) for c in set(text))
+            needed.append(len(parts[-1]) - edits * (GRAM + widest - 1))
+        first = np.cumsum([0, *(len(p) for p in parts[:-1])])
+        return _Sharers(np.concatenate(parts), first, np.array(needed), before, after)
 
     def short_items(self, data: np.ndarray, bounds: np.ndarray) -> list[dict[int, int]]:
         """``{item id: 0}`` of the short items that each of some plain texts holds."""
@@ -155,20 +206,24 @@ def items_in(data: np.ndarray, pieces: ItemPieces) -> dict[int, int]:
 
 
 def _find(docs: DataFrame, items: list[tuple[int, str]], rules: EditRules) -> DataFrame:
-    """Add the ``items`` found in ``__text`` to ``item_ids`` and ``fewest_edits``."""
+    """Add the ``items`` found in ``__text`` to ``item_ids``, ``fewest_edits`` and ``short_item_ids``."""
+    def listed(found: list[dict[int, int]], earlier: pa.Array) -> pa.Array:
+        ids = [sorted({*f, *old}, key=lambda i: (i is None, i)) for f, old in zip(found, earlier.to_pylist())]
+        return pa.array(ids, pa.list_(pa.int64()))
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = ItemPieces(items, rules)
         for batch in batches:
-            found = []
+            found, short = [], []
             for _, data, bounds in ta.slices(pc.utf8_lower(batch.column("__text"))):
                 data, bounds = plain(data, bounds)
-                found += [short | items_in(data[a:b], pieces)
-                          for short, a, b in zip(pieces.short_items(data, bounds), bounds, bounds[1:])]
-            ids = [sorted({*f, *old}) for f, old in zip(found, batch.column("item_ids").to_pylist())]
+                found += [items_in(data[a:b], pieces) for a, b in zip(bounds, bounds[1:])]
+                short += pieces.short_items(data, bounds)
             edits = [min([*f.values(), *([] if old is None else [old])], default=None)
                      for f, old in zip(found, batch.column("fewest_edits").to_pylist())]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-2], pa.array(ids, pa.list_(pa.int64())), pa.array(edits, pa.int32())],
+                [*batch.columns[:-3], listed(found, batch.column("item_ids")), pa.array(edits, pa.int32()),
+                 listed(short, batch.column("short_item_ids"))],
                 names=batch.schema.names)
 
     return docs.mapInArrow(find, docs.schema)
@@ -183,7 +238,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, *carried: Column, rule
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").where("text is not null")
     parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // rules.items_bytes
     found = docs.select(*carried, docs["text"].alias("__text"), F.array().cast("array<bigint>").alias("item_ids"),
-                        F.lit(None).cast("int").alias("fewest_edits"))
+                        F.lit(None).cast("int").alias("fewest_edits"), F.array().cast("array<bigint>").alias("short_item_ids"))
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
         found = _find(found, [tuple(r) for r in chosen], rules)
@@ -191,7 +246,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, *carried: Column, rule
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, rules: EditRules = EditRules()) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
+    """The documents that hold no benchmark item of ``min_characters`` or more, with all their columns."""
     found = benchmark_hits(docs, benchmark, F.struct(*[docs[c] for c in docs.columns]).alias("document"), rules=rules)
     return found.where(F.size("item_ids") == 0).select("document.*")
 

@@ -10,7 +10,9 @@ histograms, so each distance counts only from a minimum length on.
 NULL text is the empty text, and empty or short texts fail the counting rules.
 A document with a NULL or unusual language code is held against the nearest
 reference, that of the whole corpus included.  If it shares too few common words
-with that one, its language is unknown and only the counting rules apply.
+with that one, its language is unknown and its distances don't count.  In no
+language do digits and symbols outnumber letters, so such a text is rejected
+whatever its code and however rare that is.
 Repeated rows each get their own verdict.
 """
 
@@ -40,6 +42,7 @@ COMMON_WORDS = {
 _KINDS = [lambda c: c.islower(), lambda c: c.isupper(), lambda c: c.isdigit(), lambda c: ta.SPACE[ord(c)],
           lambda c: c in "#*$%&|<>", lambda c: c in ".,;:!?'\"()-", lambda c: True]
 BLANK, SYMBOL, BEYOND_ASCII, CONTINUATION = 3, 4, len(_KINDS), len(_KINDS) + 1
+LETTERS = [0, 1, BEYOND_ASCII]
 CHARACTER_KIND = np.array([next(i for i, is_kind in enumerate(_KINDS) if is_kind(chr(b))) if b < 0x80
                            else BEYOND_ASCII if ta.FIRST_BYTE[b] else CONTINUATION for b in range(256)])
 N_KINDS = len(_KINDS) + 1
@@ -58,6 +61,7 @@ class QualityRules:
     min_characters: int = 400
     max_word_distance: float = 0.4
     min_distance_words: int = 100
+    min_letter_share: float = 0.5  # of all characters in words
     max_guess_distance: float = 0.9  # of the distance that a text without any common word has
 
 
@@ -218,7 +222,9 @@ def judge(docs: DataFrame, *carried: Column, rules: QualityRules = QualityRules(
                 failed = _fails_counts(counts[0], counts[4], rules)
                 odd = (((counts[1] >= rules.min_characters) & (character_distance > rules.max_character_distance))
                        | ((counts[0] >= rules.min_distance_words) & (word_distance > rules.max_word_distance)))
-                parts.append([*counts, failed, ~failed & ~(odd & same_language), character_distance, word_distance])
+                wordless = characters[:, LETTERS].sum(1) < rules.min_letter_share * (1 - characters[:, BLANK])
+                kept = ~failed & ~wordless & ~(odd & same_language)
+                parts.append([*counts, failed, kept, character_distance, word_distance])
             if parts:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(i) for i in range(len(names))] + [pa.array(np.concatenate(p)) for p in zip(*parts)],

@@ -110,15 +110,26 @@ def test_few_long_texts_in_many_blocks_are_counted_once(spark):
     assert [(r["class_id"], r["n_links"]) for r in rows] == [(0, 5)] * 6
 
 
+def test_symbol_junk_is_rejected_under_any_language_code(spark, docs):
+    rng = np.random.default_rng(1)
+    junk = " ".join("".join(rng.choice(list("0123456789#*$%&|<>"), 6)) for _ in range(300))
+    russian = " ".join("".join(rng.choice(list("абвгдежзиклмнопрстуя"), 6)) for _ in range(300))
+    odd = [(100 + i, text, lang, None, None, None, None, None) for i, (text, lang) in enumerate(
+        [(junk, "en"), (junk, "ru"), (junk, None), (junk, "xx"), (russian, None), (russian, "ru")])]
+    rows = quality.judge(spark.createDataFrame(odd, SCHEMA).unionByName(docs), F.col("doc_id")).where("doc_id >= 100")
+    assert {r["doc_id"] for r in rows.collect() if r["kept"]} >= {104}
+    assert not {r["doc_id"] for r in rows.collect() if r["kept"]} & {100, 101, 102, 103}
+
+
 def test_benchmark_items_are_found_despite_edits(spark, docs):
     item = " ".join(prose(50, 40).split())
     edited = item.replace(item.split()[7], "zz", 1).upper()
     texts = [(1, prose(1, 90) + "\n" + item), (2, prose(2, 90) + " " + edited + ". " + prose(3, 50)), (3, prose(4, 200)),
              (4, None), (5, " ".join(item.split()[:15]))]
     rows = spark.createDataFrame([(*t, None, None, None, None, None, None) for t in texts], SCHEMA).unionByName(docs)
-    benchmark = spark.createDataFrame([(7, item), (8, item), (9, None), (10, "too short")], "item_id bigint, text string")
+    benchmark = spark.createDataFrame([(7, item), (8, item), (9, None), (10, "too short"), (None, item)], "item_id bigint, text string")
     found = decontaminate.benchmark_hits(rows, benchmark, F.col("doc_id")).where("size(item_ids) > 0").collect()
-    assert {(r["doc_id"], tuple(r["item_ids"])) for r in found} == {(1, (7, 8)), (2, (7, 8))}
+    assert {(r["doc_id"], tuple(r["item_ids"])) for r in found} == {(1, (7, 8, None)), (2, (7, 8, None))}
     assert decontaminate.clean_documents(rows, benchmark).count() == rows.count() - 2
 
 
@@ -128,10 +139,25 @@ def test_short_benchmark_items_are_found_word_for_word(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     benchmark = spark.createDataFrame([(1, "What is the capital of Peru?"), (2, "what is the capital of peru"), (3, "LIMA"),
                                        (4, "?!"), (5, "")], "item_id bigint, text string")
-    found = {r["doc_id"]: (r["item_ids"], r["fewest_edits"])
-             for r in decontaminate.benchmark_hits(docs, benchmark, F.col("doc_id")).where("size(item_ids) > 0").collect()}
-    assert found == {0: ([1, 2, 3], 0), 6: ([3], 0)}
-    assert {r["doc_id"] for r in decontaminate.clean_documents(docs, benchmark).collect()} == {1, 2, 3, 4, 5, 7, 8}
+    hits = decontaminate.benchmark_hits(docs, benchmark, F.col("doc_id")).collect()
+    assert {r["doc_id"]: r["short_item_ids"] for r in hits if r["short_item_ids"]} == {0: [1, 2, 3], 6: [3]}
+    assert not any(r["item_ids"] or r["fewest_edits"] is not None for r in hits)
+    # Everyday phrases condemn no document.
+    assert decontaminate.clean_documents(docs, benchmark).count() == len(texts)
+
+
+def test_items_that_begin_alike_are_sifted_and_none_is_lost():
+    """Of 3,000 items with one beginning, those in a text are found, and no other is compared in full."""
+    start = "which of the following statements about the history of "
+    items = [(i, start + " ".join(prose(i, 12).split())) for i in range(3000)]
+    pieces = decontaminate.ItemPieces(items, decontaminate.EditRules())
+    edited = items[77][1].replace("statements", "statement").replace("history", "histories")
+    text = f"{(start + 'peru ') * 5}{items[5][1]} and {edited} {prose(9001, 200)}"
+    data = np.frombuffer(" ".join(text.split()).encode(), np.uint8)
+    want = {i for i, t in items if decontaminate.best_distance(t, data.tobytes().decode()) <= 6 * len(t) // 100}
+    compared = {item for _, item, _ in pieces.hits(data)}
+    assert set(decontaminate.items_in(data, pieces)) == want >= {5, 77}
+    assert len(compared) < 100
 
 
 def test_edit_distance():
