@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 
 def valid_pattern(pattern: Column) -> Column:
@@ -47,188 +44,26 @@ def is_literal(pattern: Column) -> Column:
     return F.coalesce(pattern.rlike(LITERAL_PATTERN) & ~pattern.rlike(METACHARACTERS), F.lit(False))
 
 
-# Escapes that stand for one character class or a position and take no
-# argument; any other letter or digit after a backslash may take one
-# (\x41, \p{L}, \k<name>, \1), so what follows it is not read as text.
-CLASS_ESCAPES = set("dDwWsSbBAzZGhHvVRX")
-META = set("\\^$.|?*+()[]{}")
-
-
-def _skip_bracket(p: str, i: int) -> int:
-    """Index after the character class that starts at ``p[i] == '['``."""
-    i += 1
-    if i < len(p) and p[i] == "^":
-        i += 1
-    if i < len(p) and p[i] == "]":
-        i += 1
-    depth = 1
-    while i < len(p) and depth:
-        if p[i] == "\\":
-            i += 2
-            continue
-        if p[i] == "[":
-            depth += 1
-        elif p[i] == "]":
-            depth -= 1
-        i += 1
-    return i
-
-
-def required_text(pattern: str | None) -> str | None:
-    """The longest plain text every match of ``pattern`` must contain, or None.
-
-    A conservative reading: groups, classes, anchors and escapes end a run of
-    plain characters, a character followed by ``?``, ``*`` or ``{..}`` is
-    dropped, and a pattern with a top-level ``|``, free-spacing mode or
-    quoting (``\\Q..\\E``) requires nothing.  Only printable ASCII counts as plain text.
-    """
-    if not pattern or "\\Q" in pattern or regex.search(r"\(\?[a-zA-Z-]*x", pattern):
-        return None
-    runs, run, i, n = [], "", 0, len(pattern)
-    while i < n:
-        c = pattern[i]
-        if c == "\\":
-            nxt = pattern[i + 1] if i + 1 < n else ""
-            if nxt and not nxt.isalnum() and " " <= nxt <= "~":
-                run += nxt
-                i += 2
-                continue
-            runs.append(run)
-            run = ""
-            i += 2
-            if nxt not in CLASS_ESCAPES:
-                while i < n and (pattern[i].isalnum() or pattern[i] in "{}<>_"):
-                    i += 1
-            continue
-        if c in "?*{":
-            runs.append(run[:-1])
-            run = ""
-            if c == "{":
-                close = pattern.find("}", i)
-                i = n if close < 0 else close + 1
-            else:
-                i += 1
-            continue
-        if c == "+":
-            runs.append(run)
-            run = ""
-            i += 1
-            continue
-        if c == "|":
-            return None
-        if c == "[":
-            runs.append(run)
-            run = ""
-            i = _skip_bracket(pattern, i)
-            continue
-        if c == "(":
-            runs.append(run)
-            run = ""
-            depth, i = 1, i + 1
-            while i < n and depth:
-                if pattern[i] == "\\":
-                    i += 2
-                    continue
-                if pattern[i] == "[":
-                    i = _skip_bracket(pattern, i)
-                    continue
-                depth += {"(": 1, ")": -1}.get(pattern[i], 0)
-                i += 1
-            continue
-        if c in META or not (" " <= c <= "~"):
-            runs.append(run)
-            run = ""
-            i += 1
-            continue
-        run += c
-        i += 1
-    runs.append(run)
-    best = max(runs, key=len)
-    return best if len(best) >= 3 else None
-
-
-def alternatives(pattern: str) -> list[str]:
-    """The pattern split at its top-level ``|`` (outside groups and classes)."""
-    parts, start, i, depth, n = [], 0, 0, 0, len(pattern)
-    while i < n:
-        c = pattern[i]
-        if c == "\\":
-            i += 2
-            continue
-        if c == "[":
-            i = _skip_bracket(pattern, i)
-            continue
-        if c == "(":
-            depth += 1
-        elif c == ")":
-            depth -= 1
-        elif c == "|" and depth == 0:
-            parts.append(pattern[start:i])
-            start = i + 1
-        i += 1
-    parts.append(pattern[start:])
-    return parts
-
-
-def required_texts(pattern: str | None) -> list[str] | None:
-    """One required text per top-level alternative, or None when any alternative requires none.
-
-    Every match contains the required text of at least one alternative.
-    """
-    if not pattern or "\\Q" in pattern or regex.search(r"\(\?[a-zA-Z-]*x", pattern):
-        return None
-    texts = [required_text(alt) for alt in alternatives(pattern)]
-    return None if any(t is None for t in texts) else texts
-
-
-def _required_texts(patterns: pd.Series) -> pd.Series:
-    return patterns.map(required_texts)
-
-
-_required_udf = None
-
-
-def required_texts_col(pattern: Column) -> Column:
-    """``required_texts`` as an Arrow-batched pandas function, made on first use."""
-    global _required_udf
-    if _required_udf is None:
-        _required_udf = pandas_udf(_required_texts, "array<string>")
-    return _required_udf(pattern)
-
-
 def pattern_matches(requests: DataFrame, key: str, pattern_col: str, names: DataFrame, name_col: str,
                     matches) -> DataFrame:
     """Pairs of a request and a name that its pattern matches, as ``(key, name_col)``.
 
-    ``names`` must hold each name once and ``matches(name, pattern)`` is the
-    exact test.  A match must hold every three-character piece of a text the
-    pattern requires (the pattern itself when it is plain text, else the
-    longest plain run ``required_text`` finds in each top-level alternative),
-    so a request is joined on the rarest such piece per alternative and only
-    those candidates are tested: an equi-join, not all pairs.  Patterns with
-    an alternative that requires no text of three characters (``.*``, short
-    texts) are tested against every name.
+    ``names`` must hold each name once and ``matches(name, pattern)`` is the exact
+    test.  A name that holds a plain text holds all its three-character pieces, so
+    plain patterns are joined on the rarest of theirs and only those candidates are
+    tested.  All other patterns, each distinct one once, are tested against every name.
     """
-    reqs = requests.select(key, F.col(pattern_col).alias("__pattern"))
+    patterns = requests.select(F.col(pattern_col).alias("__pattern")).filter(F.col("__pattern").isNotNull()).distinct()
     name_list = names.select(F.col(name_col).alias("__name")).filter(F.col("__name").isNotNull())
     grams = name_list.select("__name", F.explode(trigrams(fold(F.col("__name")))).alias("__gram"))
     frequency = grams.groupBy("__gram").agg(F.count(F.lit(1)).alias("__df"))
 
-    anchored = reqs.withColumn("__texts", F.when(is_literal(F.col("__pattern")), F.array(F.col("__pattern")))
-                               .otherwise(required_texts_col(F.col("__pattern"))))
-    literal = anchored.filter(F.col("__texts").isNotNull())
-    alts = literal.select(key, F.posexplode("__texts").alias("__alt", "__text"))
-    pieces = alts.select(key, "__alt", F.explode(trigrams(fold(F.col("__text")))).alias("__gram"))
-    rarest = (pieces.join(frequency, "__gram", "left")
-              .groupBy(key, "__alt")
+    plain = is_literal(F.col("__pattern"))
+    pieces = patterns.filter(plain).select("__pattern", F.explode(trigrams(fold(F.col("__pattern")))).alias("__gram"))
+    rarest = (pieces.join(frequency, "__gram", "left").groupBy("__pattern")
               .agg(F.min_by("__gram", F.struct(F.coalesce("__df", F.lit(0)), "__gram")).alias("__gram")))
-    candidates = rarest.join(grams, "__gram").select(key, "__name")
-    # A name can hold the pieces of two alternatives; test each pair once.
-    candidates = candidates.dropDuplicates([key, "__name"])
-    literal_pairs = (candidates.join(literal.select(key, "__pattern"), key)
-                     .filter(matches(F.col("__name"), F.col("__pattern"))))
-
-    other = anchored.filter(F.col("__texts").isNull())
-    other_pairs = other.join(name_list, matches(F.col("__name"), F.col("__pattern")))
-    return (literal_pairs.select(key, "__name").unionByName(other_pairs.select(key, "__name"))
-            .withColumnRenamed("__name", name_col))
+    test = matches(F.col("__name"), F.col("__pattern"))
+    found = rarest.join(grams, "__gram").filter(test).select("__pattern", "__name").unionByName(
+        patterns.filter(~plain).join(name_list, test))
+    return (requests.select(key, F.col(pattern_col).alias("__pattern")).join(found, "__pattern")
+            .select(key, F.col("__name").alias(name_col)))

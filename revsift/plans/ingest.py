@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,9 +101,12 @@ SELECT place_id, name, address, category, CAST(shown + later AS BIGINT) AS num_r
 # --- collector writes ------------------------------------------------------------------
 
 
-def merge_review_writes(spark: SparkSession, writes: DataFrame, store_dir: str, version: int | None = None) -> dict:
+def merge_review_writes(spark: SparkSession, writes: DataFrame, store_dir: str, version: int | None = None,
+                        tables: Sequence[str] = ("places", "users", "reviews")) -> dict:
     """Merge collector writes into the reviews, users and places tables under ``store_dir``.
 
+    A store that keeps only some of the ``tables`` gets only those.
+
     Invalid writes go to ``invalid_writes``.  Places count only writes whose
     ``write_seq`` is new to the store, so replaying a batch adds nothing.
     With ``version`` each table is written as that version at most once (see
@@ -119,40 +124,46 @@ def merge_review_writes(spark: SparkSession, writes: DataFrame, store_dir: str,
     seen_seqs = upsert.read_stored(spark, seen, "write_seq BIGINT", before=target)
     fresh = valid.join(seen_seqs, "write_seq", "left_anti")
 
-    out = {
-        "places": upsert.merge_once(spark, f"{store_dir}/places", upsert.PLACE_SCHEMA, target,
-                                    lambda old: upsert.merge_places(old, upsert.place_totals(fresh))),
-        "users": upsert.merge_once(spark, f"{store_dir}/users", upsert.USER_SCHEMA, target,
-                                   lambda old: upsert.merge_latest(old, upsert.user_rows(valid), "user_id",
-                                                                   "write_seq",
-                                                                   ("user_id", "name", "reviews", "write_seq"))),
-        "reviews": upsert.merge_once(spark, reviews_dir, upsert.REVIEW_SCHEMA, target,
-                                     lambda old: upsert.merge_latest(old, upsert.review_rows(valid), "review_id",
-                                                                     "write_seq", upsert.REVIEW_COLUMNS)),
-    }
-    upsert.merge_once(spark, seen, "write_seq BIGINT", target,
-                      lambda old: old.unionByName(fresh.select("write_seq")))
+    def merged(name: str) -> DataFrame:
+        if name == "places":
+            return upsert.merge_once(spark, f"{store_dir}/places", upsert.PLACE_SCHEMA, target,
+                                     lambda old: upsert.merge_places(old, upsert.place_totals(fresh)))
+        if name == "users":
+            columns = ("user_id", "name", "reviews", "write_seq")
+            return upsert.merge_once(spark, f"{store_dir}/users", upsert.USER_SCHEMA, target,
+                                     lambda old: upsert.merge_latest(old, upsert.user_rows(valid), "user_id",
+                                                                     "write_seq", columns))
+        return upsert.merge_once(spark, reviews_dir, upsert.REVIEW_SCHEMA, target,
+                                 lambda old: upsert.merge_latest(old, upsert.review_rows(valid), "review_id",
+                                                                 "write_seq", upsert.REVIEW_COLUMNS))
+
+    out = {name: merged(name) for name in tables}
+    if "places" in tables:
+        upsert.merge_once(spark, seen, "write_seq BIGINT", target,
+                          lambda old: old.unionByName(fresh.select("write_seq")))
     checked.unpersist()
     return out
 
 
-def merged_collector_tables(spark: SparkSession, data_dir: str) -> dict:
-    return merge_review_writes(spark, scraped_reviews(spark, data_dir), new_run_dir(spark, "collector_store"))
+def merged_collector_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One stored table after merging every collector write into an empty store."""
+    store = new_run_dir(spark, "collector_store")
+    return merge_review_writes(spark, scraped_reviews(spark, data_dir), store, tables=(name,))[name]
 
 
 def upsert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews table after merging every collector write: the last valid write per review."""
-    return merged_collector_tables(spark, data_dir)["reviews"]
+    return merged_collector_table(spark, data_dir, "reviews")
 
 
 def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users table after merging every collector write: the last valid write per user."""
-    return merged_collector_tables(spark, data_dir)["users"]
+    return merged_collector_table(spark, data_dir, "users")
 
 
 def upsert_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places table after merging every collector write: sightings and mean rating."""
-    return upsert.place_view(merged_collector_tables(spark, data_dir)["places"])
+    return upsert.place_view(merged_collector_table(spark, data_dir, "places"))
 
 
 def stepwise_place_rating(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +203,7 @@ SELECT place_id, arg_max(business_name, write_seq) AS name, count(*) AS num_revi
 
 def business_reviews(spark: SparkSession, data_dir: str, pattern: str = "golden wok") -> DataFrame:
     """One business's stored reviews in the returned-review shape."""
-    stored = merged_collector_tables(spark, data_dir)["reviews"]
+    stored = merged_collector_table(spark, data_dir, "reviews")
     names = scraped_reviews(spark, data_dir).select("review_id", "write_seq", "business_name")
     df = stored.join(names, ["review_id", "write_seq"])
     df = df.filter(business_match(F.col("business_name"), pattern))
