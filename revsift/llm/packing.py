@@ -5,7 +5,8 @@ there are of each length.  That histogram has at most one entry per token of
 the longest sequence, whatever the size of the corpus, and one best-fit pass
 over it plans all bins, longest pieces first.  Each piece takes the open bin it
 fills best.  If none has room, a new bin opens, of the permitted length that
-costs least per token it can be filled with.  In the end every bin shrinks to
+costs least per token it can really be filled with: by whole pieces of this
+length, and by shorter ones that no open bin has room for.  In the end every bin shrinks to
 the shortest permitted length that holds its contents.
 
 The plan is a short list of steps like "the next 500 pieces of length 90 go to
@@ -19,9 +20,10 @@ Repeated rows are packed once each.
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -58,9 +60,20 @@ def plan_bins(counts: dict[int, int], lengths: Lengths) -> tuple[list[tuple], li
     groups: dict[int, list[list[int]]] = {}  # free tokens -> [first bin, end, used] of bins with that much room
     room: list[int] = []
     next_bin = 0
-    left = sum(length * n for length, n in counts.items())
+    free_tokens = 0  # in all open bins
+    in_order = sorted(counts)
+    tokens_up_to = list(accumulate((length * counts[length] for length in in_order), initial=0))
+
+    def cost_per_token(size: int, length: int, pieces: int) -> float:
+        whole = min(size // length, pieces)
+        rest = size - whole * length
+        shorter = tokens_up_to[bisect_right(in_order, min(rest, length - 1))] - free_tokens
+        filled = whole * length + min(rest, max(0, shorter) / -(-pieces // whole))
+        return lengths.cost(min(s for s in lengths.permitted if s >= filled)) / filled
 
     def put_back(free: int, group: list[int]) -> None:
+        nonlocal free_tokens
+        free_tokens += free * (group[1] - group[0])
         if free not in groups:
             groups[free] = []
             insort(room, free)
@@ -71,16 +84,15 @@ def plan_bins(counts: dict[int, int], lengths: Lengths) -> tuple[list[tuple], li
         while placed < total:
             at = bisect_left(room, length)
             if at == len(room):
-                def cost_per_token(size: int) -> float:
-                    return lengths.cost(size) / min(size, max(length, left))
-
-                size = min((s for s in lengths.permitted if s >= length), key=cost_per_token)
+                size = min((s for s in lengths.permitted if s >= length),
+                           key=lambda s: cost_per_token(s, length, total - placed))
                 bins = -(-(total - placed) // (size // length))
                 put_back(size, [next_bin, next_bin + bins, 0])
                 next_bin += bins
                 at = bisect_left(room, length)
             free = room[at]
             first, end, used = groups[free].pop()
+            free_tokens -= free * (end - first)
             if not groups[free]:
                 del groups[free]
                 room.pop(at)
@@ -91,7 +103,6 @@ def plan_bins(counts: dict[int, int], lengths: Lengths) -> tuple[list[tuple], li
             if first + full < end:
                 put_back(free, [first + full, end, used])
             placed += full * each
-            left -= full * each * length
     return steps, [tuple(group) for same in groups.values() for group in same]
 
 
