@@ -8,7 +8,8 @@ fixed largest size: a longer list lets more false hits through to the join, but
 never changes a result.
 
 URLs that are NULL or have no ``://`` have an empty host and path, which nothing
-covers.  Repeated pages each get their verdict.
+covers, and as list entries cover nothing.  Repeated pages each get their verdict,
+repeated entries count once, and an empty list leaves all to the rules.
 """
 
 from __future__ import annotations
@@ -18,14 +19,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revsift.sources.tables import read_table
-
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-# Rules by hand: verdict, host and start of the path.  They go before listed hosts.
+# Rules by hand: verdict, host and start of the path.  They go before the list.
 RULES = [
     ("allow", "org", "/"),
     ("block", "example.org", "/es/"),
@@ -33,8 +32,6 @@ RULES = [
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 ]
-# Parts of host names that mark adult, gambling and pharmacy sites.
-BLOCKED_NAME_PARTS = ["adult", "bets", "casino", "escort", "gambling", "pills", "poker", "porn", "viagra", "xxx"]
 
 
 @dataclass(frozen=True)
@@ -56,6 +53,17 @@ def address(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), UPPER, LOWER), part(2)
 
 
+def canonical_address(url: Column) -> tuple[Column, Column]:
+    """One spelling for all of the same host and path.
+
+    The host loses its user name, port and final dot, the path its percent
+    escapes, where they are valid, and repeated slashes.
+    """
+    host, path = address(url)
+    decoded = F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(host, r"^.*@|\.?(:\d*)?$", ""), F.regexp_replace(F.coalesce(decoded, path), "/{2,}", "/")
+
+
 def _bits(key_hash: Column) -> Column:
     """The eight bits of a key inside its block, one in each of eight words of 32 bits."""
     return F.array(*[F.shiftright(key_hash, 5 * i).bitwiseAND(31) for i in range(8)])
@@ -99,37 +107,32 @@ def covering_addresses(urls: DataFrame, listed: DataFrame, size: FilterSize = Fi
     keys = [F.when((F.size(labels) >= s["labels"]) & (F.length("path") >= s["start"]),
                    F.concat(F.substring_index("host", ".", -s["labels"]), F.substring("path", 1, s["start"])))
             for s in shapes]
-    possible = urls.select("host", "path", F.explode(F.array_compact(F.array(*keys))).alias("key"))
+    possible = urls.select("host", "path", F.explode(F.array_compact(F.array(F.lit(None).cast("string"), *keys))).alias("key"))
     possible = possible.where(may_be_listed(F.col("key"), bloom_filter(listed.select("key"), size)))
     return possible.join(listed.hint("shuffle_hash"), "key")
 
 
-def hosts_by_name(hosts: DataFrame, parts: list[str]) -> DataFrame:
-    """``(host, path)`` of the hosts with one of ``parts`` in a hyphenated name."""
-    return hosts.where(F.col("host").rlike(rf"(^|[.-])({'|'.join(parts)})([.-]|$)")).select(
-        "host", F.lit("").alias("path")).distinct()
-
-
-def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES,
-               name_parts: list[str] = BLOCKED_NAME_PARTS) -> DataFrame:
+def judge_urls(pages: DataFrame, listed: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
     """``pages`` as ``(page_id, host, path, rule, verdict)``.
 
-    The longest rule decides.  Pages that no rule covers are blocked if their host is listed by its name.
+    The longest rule decides.  Pages that no rule covers are blocked if an entry of
+    ``listed (url)`` covers them, however both are spelt.
     """
     host, path = address(pages["url"])
-    placed = pages.select("page_id", host.alias("host"), path.alias("path"))
-    urls = placed.where("host <> ''").select("host", "path").distinct()
+    site, place = canonical_address(pages["url"])
+    placed = pages.select("page_id", host.alias("host"), path.alias("path"), site.alias("site"), place.alias("place"))
+
     ruled = pages.sparkSession.createDataFrame(rules, "verdict string, host string, path string")
-    listed = (ruled.withColumn("by_rule", F.lit(True))
-              .unionByName(hosts_by_name(urls, name_parts).withColumns({"verdict": F.lit("block"), "by_rule": F.lit(False)})))
-    strength = F.struct("by_rule", F.length("key"))
-    judged = covering_addresses(urls, listed).groupBy("host", "path").agg(
-        F.max_by(F.struct("key", "verdict", "by_rule"), strength).alias("best"))
-    return placed.join(judged, ["host", "path"], "left").select(
-        "page_id", "host", "path", F.when(F.col("best.by_rule"), F.col("best.key")).alias("rule"),
-        F.coalesce("best.verdict", F.lit("allow")).alias("verdict"))
-
-
-def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Host, path, deciding rule and verdict of every page."""
-    return judge_urls(read_table(spark, data_dir, "pages"))
+    by_rule = covering_addresses(placed.where("host <> ''").select("host", "path").distinct(), ruled).groupBy("host", "path").agg(
+        F.max_by(F.struct("key", "verdict"), F.length("key")).alias("best"))
+
+    site, place = canonical_address(listed["url"])
+    entries = listed.select(site.alias("host"), F.when(place == "/", "").otherwise(place).alias("path")).where(
+        "host <> ''").distinct()
+    asked = placed.where("site <> ''").select(F.col("site").alias("host"), F.col("place").alias("path")).distinct()
+    by_list = covering_addresses(asked, entries).select(
+        F.col("host").alias("site"), F.col("path").alias("place"), F.lit("block").alias("listed")).distinct()
+
+    return placed.join(by_rule, ["host", "path"], "left").join(by_list, ["site", "place"], "left").select(
+        "page_id", "host", "path", F.col("best.key").alias("rule"),
+        F.coalesce("best.verdict", "listed", F.lit("allow")).alias("verdict"))
