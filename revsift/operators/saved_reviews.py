@@ -36,7 +36,8 @@ def marked_reviews(elements: DataFrame, pages: DataFrame) -> DataFrame:
     """One row for each marked review of each review page, with name, rating, text and possible time of writing."""
     review_pages = pages.filter(F.col("kind") == "reviews").select("page_id", "place_id", "captured_at")
     own = elements.join(review_pages.select("page_id"), "page_id", "left_semi")
-    blocks = own.select("page_id", "idx", _attribute("data-review-id").alias("site_review_id")).filter("site_review_id <> ''")
+    marked = _attribute("data-review-id").alias("site_review_id")
+    blocks = own.select("page_id", "idx", "last", marked).filter("site_review_id <> ''")
 
     def first(value: Column, where: Column) -> Column:
         return trim_space(F.min_by(value, F.when(where, F.col("idx"))))

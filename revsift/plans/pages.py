@@ -25,7 +25,7 @@ def pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_elements(page_table: DataFrame) -> DataFrame:
     """The element table of saved pages, parsed once and written to a fresh run folder.
 
-    Extraction reads the element table in many rule joins; reading it back
+    Extraction reads the element table more than once; reading it back
     from Parquet keeps the Python parse to one pass over the pages and cuts
     the lineage, so a lost executor re-reads elements instead of re-parsing.
     """
@@ -50,9 +50,9 @@ def match_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = p.select("page_id", "kind")
     search = els.join(kinds.filter(F.col("kind") == "search"), "page_id", "left_semi")
     reviews = els.join(kinds.filter(F.col("kind") == "reviews"), "page_id", "left_semi")
-    found = extract.cascade(search, extract.CARD_RULES, 1, extract.LINK_RULES, 1).unionByName(
-        extract.cascade(reviews, extract.BLOCK_RULES, 1, extract.ALT_BLOCK_RULES, 2))
-    return found.join(els.select("page_id", "idx", "tag", "text"), ["page_id", "idx"])
+    found = extract.cascade(search, extract.CARD_RULES, extract.LINK_RULES).unionByName(
+        extract.cascade(reviews, extract.BLOCK_RULES, extract.ALT_BLOCK_RULES, 2))
+    return found.select("page_id", "idx", "rule").join(els.select("page_id", "idx", "tag", "text"), ["page_id", "idx"])
 
 
 def place_cards(spark: SparkSession, data_dir: str, max_locations: int = 20) -> DataFrame:
