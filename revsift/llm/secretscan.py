@@ -1,9 +1,9 @@
 """Secrets in texts: known forms, and strings that look drawn at random.
 
-Three patterns find credentials of known form.  For all other long strings, two
-character Markov models are compared: one of random strings, one of ordinary
-identifiers.  A string is reported if its log-likelihood ratio, per character,
-favours the random model clearly enough.
+Three patterns find credentials of known form.  All other long strings are judged by
+character Markov models: one of ordinary identifiers, and one of random strings in
+each usual encoding.  A string is reported if its log-likelihood ratio, per
+character, favours the best of the random models clearly enough.
 
 Offsets count code points, ends are exclusive.  NULL texts are empty and hold no
 secret.  Repeated rows are each searched.
@@ -33,6 +33,15 @@ MIN_ASSIGNED = 6
 ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_=-"
 _CODE = np.zeros(256, np.int64)
 _CODE[np.frombuffer(ALPHABET.encode(), np.uint8)] = np.arange(len(ALPHABET))
+# The characters of random strings by encoding, beside base64.
+ENCODINGS = {
+    "hex": "0123456789abcdef",
+    "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "lower-case letters and digits": "0123456789abcdefghijklmnopqrstuvwxyz",
+    "upper-case letters and digits": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "lower-case letters": "abcdefghijklmnopqrstuvwxyz",
+    "upper-case letters": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+}
 SPANS = "array<struct<start:bigint, kind:string, end:bigint>>"
 
 
@@ -56,44 +65,63 @@ def known_secrets(text: str) -> list[tuple[int, str, int]]:
     return found + [(m.start(), "hex", m.end()) for m in HEX.finditer(text)]
 
 
+def _in_characters(digest: Column, characters: str) -> Column:
+    """36 characters that stand for a hexadecimal ``digest``."""
+    digits = ENCODINGS["upper-case letters and digits"][:len(characters)]
+    parts = [F.substring(F.conv(F.substring(digest, at, 15), 16, len(characters)), -9, 9) for at in (1, 17, 33, 49)]
+    return F.translate(F.concat(*parts), digits, characters)
+
+
 def labelled_samples(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFrame:
-    """``(sample, is_random)``: identifiers made of words of a few documents, and digests in the usual encodings."""
+    """``(sample, encoding)``: identifiers made of words of a few documents, without encoding, and encoded digests.
+
+    A hash of its text decides whether a document gives words, so the samples
+    don't depend on how the table is stored.
+    """
     share = min(1.0, rules.sample_documents / max(docs.count(), 1))
     word = F.explode(F.regexp_extract_all("text", F.lit(r"\b([A-Za-z][A-Za-z_-]{7,})\b"), F.lit(1)))
-    words = docs.sample(share, seed=1).select(word.alias("word")).distinct()
-    style = F.pmod(F.xxhash64("word", F.lit(1)), F.lit(4))
+    chosen = docs.filter(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
+    words = chosen.select(word.alias("word")).distinct()
+    style = F.pmod(F.xxhash64("word", F.lit(1)), F.lit(7))
     identifier = (F.when(style == 0, F.concat(F.initcap("word"), F.initcap("word")))
-                  .when(style == 1, F.concat_ws("_", F.upper("word"), F.upper("word"))).otherwise(F.col("word")))
+                  .when(style == 1, F.concat_ws("_", F.upper("word"), F.upper("word")))
+                  .when(style == 2, F.concat_ws("_", F.lower("word"), F.lower("word")))
+                  .when(style == 3, F.concat_ws("-", F.lower("word"), F.lower("word")))
+                  .when(style == 4, F.concat_ws("/", F.lower("word"), F.initcap("word"))).otherwise(F.col("word")))
     digest = F.sha2("word", 256)
-    encoded = (F.when(F.xxhash64("word") % 2 == 0, F.substring(F.base64(F.unhex(digest)), 1, 40))
-               .otherwise(F.substring(digest, 1, 40)))
-    both = F.explode(F.array(F.struct(identifier.alias("sample"), F.lit(False).alias("is_random")),
-                             F.struct(encoded.alias("sample"), F.lit(True).alias("is_random"))))
-    return words.select(both.alias("s")).select("s.*")
+    encoded = {"base64": F.substring(F.base64(F.unhex(digest)), 1, 40)}
+    encoded |= {name: _in_characters(digest, characters) for name, characters in ENCODINGS.items()}
+    samples = [F.struct(identifier.alias("sample"), F.lit(None).cast("string").alias("encoding"))]
+    samples += [F.struct(sample.alias("sample"), F.lit(name).alias("encoding")) for name, sample in encoded.items()]
+    return words.select(F.explode(F.array(*samples)).alias("s")).select("s.*")
 
 
 def train(samples: DataFrame) -> np.ndarray:
-    """Log-likelihood ratio, random over ordinary, of every character after every other.
+    """For each encoding, the log-likelihood ratio, random over ordinary, of every character after every other.
 
-    The pairs are counted by Spark, so at most two rows for each pair of
-    characters reach the driver.
+    The pairs are counted by Spark, so at most one row for each encoding and
+    pair of characters reaches the driver.
     """
-    kept = samples.select("is_random", F.regexp_replace("sample", f"[^{ALPHABET}]", "").alias("s"))
+    kept = samples.select("encoding", F.regexp_replace("sample", f"[^{ALPHABET}]", "").alias("s"))
     at = F.explode(F.sequence(F.lit(1), F.length("s") - 1))
-    pairs = kept.where(F.length("s") > 1).select("is_random", "s", at.alias("at")).select(
-        "is_random", F.expr("substring(s, at, 2)").alias("pair"))
-    seen = np.ones((2, len(ALPHABET), len(ALPHABET)))
-    for row in pairs.groupBy("is_random", "pair").count().collect():
+    pairs = kept.where(F.length("s") > 1).select("encoding", "s", at.alias("at")).select(
+        "encoding", F.expr("substring(s, at, 2)").alias("pair"))
+    names = [None, "base64", *ENCODINGS]
+    seen = np.zeros((len(names), len(ALPHABET), len(ALPHABET)))
+    for row in pairs.groupBy("encoding", "pair").count().collect():
         first, second = (ALPHABET.index(c) for c in row["pair"])
-        seen[int(row["is_random"]), first, second] += row["count"]
-    likely = np.log(seen / seen.sum(2, keepdims=True))
-    return likely[1] - likely[0]
+        seen[names.index(row["encoding"]), first, second] += row["count"]
+    # Pairs that no sample holds share a part of each row by how common their second character is.
+    single = (seen.sum(1, keepdims=True) + 1) / (seen.sum((1, 2), keepdims=True) + len(ALPHABET))
+    successors = (seen > 0).sum(2, keepdims=True) + 1
+    likely = np.log((seen + successors * single) / (seen.sum(2, keepdims=True) + successors))
+    return likely[1:] - likely[0]
 
 
 def ratio(model: np.ndarray, string: str) -> float:
-    """How much better the random model explains ``string``, in nats per character."""
+    """How much better the best random model explains ``string``, in nats per character."""
     codes = _CODE[np.frombuffer(string.encode(), np.uint8)]
-    return float(model[codes[:-1], codes[1:]].mean())
+    return float(model[:, codes[:-1], codes[1:]].mean(1).max())
 
 
 def all_secrets(text: str, model: np.ndarray, rules: SecretRules, candidates: re.Pattern) -> list[tuple[int, str, int]]:
