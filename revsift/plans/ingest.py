@@ -245,17 +245,24 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_csv(df, f"{store_root(spark)}/reviews_csv")
 
 
+BATCH_FILE_ROWS = 20_000  # a large batch is several files, so its append is several tasks
+
+
 def csv_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery batch appended in turn to a CSV data set, then the data set read back.
 
     Deliveries arrive one at a time, so each batch is its own append; the
-    batch ids are the only values that reach the driver.
+    batch ids are the only values that reach the driver.  The export is first
+    parted by batch, so an append reads its own batch and not the whole export.
     """
     df = table(spark, data_dir, "raw_reviews")
-    path = new_run_dir(spark, "csv_append") + "/reviews_csv"
-    batches = [r.batch_id for r in df.select("batch_id").distinct().orderBy("batch_id").collect()]
+    run = new_run_dir(spark, "csv_append")
+    path, parted = f"{run}/reviews_csv", f"{run}/batches"
+    batches = [r.batch_id for r in df.select("batch_id").distinct().filter("batch_id IS NOT NULL").orderBy("batch_id").collect()]
+    (df.withColumn("batch", F.col("batch_id")).repartitionByRange("batch_id", "ingest_seq")
+     .write.partitionBy("batch").option("maxRecordsPerFile", BATCH_FILE_ROWS).parquet(parted))
     for batch in batches:
-        append_csv(df.filter(F.col("batch_id") == batch), path, df.columns)
+        append_csv(spark.read.schema(df.schema).parquet(f"{parted}/batch={batch}"), path, df.columns)
     return read_csv(spark, path, df.schema)
 
 
