@@ -58,3 +58,14 @@ def test_a_copy_turns_its_original_into_a_duplicate(spark, files_per_batch):
         _replay_last_batch(f"{run}/checkpoint/{name}")
     land(3)
     assert moderate() == whole(DELIVERIES)
+
+
+def test_no_task_reports_on_streaming_state(spark):
+    run = tempfile.mkdtemp(prefix="stream-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    spark.createDataFrame(DELIVERIES[0], SCHEMA).write.parquet(f"{run}/landing")
+    terms = LabelTerms.from_table(table(spark, data_dir("sf0.001"), "label_terms"))
+    for query in moderation_streams(spark.readStream.schema(SCHEMA).parquet(f"{run}/landing"),
+                                    table(spark, data_dir("sf0.001"), "sentiment_lexicon"), terms, f"{run}/store",
+                                    f"{run}/checkpoint"):
+        query.awaitTermination()
+        assert query.lastProgress["numInputRows"] and not query.lastProgress["stateOperators"]
