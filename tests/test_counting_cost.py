@@ -1,11 +1,12 @@
-"""Counting authors doesn't score the reviews again, and topics read stored words.
+"""Counting copies or authors doesn't score the reviews again, and topics read stored words.
 
 The reviews here are made up for the test.
 """
 
 from __future__ import annotations
 
-from revsift.plans.base import cleaned, scored
+from revsift.operators.judges import LabelTerms
+from revsift.plans.base import cleaned, enforce_reviews, scored
 from revsift.plans.features import review_topics
 from revsift.plans.text import add_author_counts
 
@@ -26,6 +27,14 @@ def _plan(df, capsys):
     return capsys.readouterr().out
 
 
+def test_copies_are_counted_without_scoring_the_reviews(spark, capsys):
+    reviews, lexicon = _tables(spark)
+    terms = LabelTerms.from_table(spark.createDataFrame([("relevant", "food", 1.0)], "label STRING, term STRING, weight DOUBLE"))
+    flagged = enforce_reviews(reviews, lexicon, terms)
+    assert _plan(flagged, capsys).count("Generate inline") == 1
+    assert {r.ingest_seq for r in flagged.filter("violation_duplicate").collect()} == {1, 2, 3, 4}
+
+
 def test_authors_are_counted_without_scoring_the_reviews(spark, capsys):
     reviews, lexicon = _tables(spark)
     counted = add_author_counts(scored(cleaned(reviews), lexicon), counted=reviews)
