@@ -46,6 +46,19 @@ def test_reviews_of_unlisted_places_stay_and_loads_can_be_repeated(spark, tmp_pa
     assert stored(spark, store) == first
 
 
+def test_pages_with_large_ids_are_numbered_once(spark, tmp_path):
+    far, store = (1 << 63) - 2, str(tmp_path / "store")
+    near = made_up_pages(spark)
+    saved = near.unionByName(near.withColumn("page_id", F.lit(far) - F.col("page_id")))
+    pages.ingest_pages(spark, saved, data_dir(SF), store)
+    first = stored(spark, store)
+    assert len(first["reviews"]) == len(first["flat"]) == 24
+    seqs = upsert.read_stored(spark, f"{store}/reviews", upsert.REVIEW_SCHEMA).select("write_seq").distinct()
+    assert seqs.count() == 24 and seqs.filter(F.col("write_seq") < 1 << 61).isEmpty()
+    pages.ingest_pages(spark, saved, data_dir(SF), store)
+    assert stored(spark, store) == first
+
+
 def test_a_business_without_stored_reviews_is_read_from_its_pages(spark, tmp_path):
     loaded = pages.load_business(spark, data_dir(SF), "Corner Grill @ Harbour", str(tmp_path / "empty"))
     assert loaded.count() == 21
